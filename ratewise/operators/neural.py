@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.columns import dot
 from ratewise.operators.common import join_sized
 from ratewise.operators.scoring import top_k_lists
+from ratewise.session import ship_package
 
 HIDDEN = (128, 64)
 DROPOUT = (0.3, 0.2)
@@ -188,6 +189,7 @@ def head_udf(head: Head):
 def predict(pairs: DataFrame, user_vecs: DataFrame, item_vecs: DataFrame, head: Head) -> DataFrame:
     """Score ``(user_idx, item_idx, ...)`` pairs with dropout off; pairs
     whose user or product has no vector are dropped."""
+    ship_package(pairs.sparkSession)
     joined = attach_vectors(pairs, user_vecs, item_vecs)
     return joined.withColumn("prediction", head_udf(head)("u", "v")).drop("u", "v")
 

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import ship_package
+
 # A scorer maps user vectors (n_u x d) and product vectors (n_i x d) to a
 # score matrix (n_u x n_i), in double.
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -101,6 +103,7 @@ def top_k_candidates(users: DataFrame, items: DataFrame, k: int, scorer: Scorer
     """Each user's ``k`` best products: ``(user_idx, item_idx, score, rank)``
     with rank from 1.  ``users`` and ``items`` are ``(idx, vec)`` frames; the
     two counts size the blocks."""
+    ship_package(users.sparkSession)
     n_users = users.count()
     n_items = items.count()
     if n_users == 0 or n_items == 0 or k <= 0:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import live_at, round4
@@ -87,10 +87,8 @@ def candidate_pairs(requests: DataFrame, users: DataFrame, n_items: int) -> Data
     expands into its pairs on its own -- no join between the two sides."""
     u = users.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
     asking = requests.select("user_id").where(F.col("user_id").isNotNull()).distinct().join(u, "user_id")
-    return asking.select(
-        "user_idx",
-        F.explode(F.sequence(F.lit(0), F.lit(n_items - 1))).cast("int").alias("item_idx")) \
-        if n_items > 0 else asking.select("user_idx", F.lit(None).cast("int").alias("item_idx")).limit(0)
+    products = F.sequence(F.lit(0), F.lit(n_items - 1)) if n_items > 0 else F.array()
+    return asking.select("user_idx", F.explode(products.cast("array<int>")).alias("item_idx"))
 
 
 def _answer(frame: DataFrame, source: Column | str, items: Column, keep: list[str]) -> DataFrame:
@@ -208,8 +206,6 @@ def serving_stats(ratings: DataFrame, store: DataFrame, as_of: Column) -> DataFr
 def source_mix(answers: DataFrame) -> DataFrame:
     """Requests per (channel, source) with their share of the channel and
     the mean number of items returned."""
-    from pyspark.sql import Window
-
     counts = answers.groupBy("channel", "source").agg(
         F.count(F.lit(1)).alias("n_requests"), F.avg("count").alias("avg_count"))
     per_channel = F.sum("n_requests").over(Window.partitionBy("channel"))

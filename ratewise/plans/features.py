@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import features, indexing, split
-from ratewise.plans.inputs import Inputs
+from ratewise.operators import export, features, indexing, split
+from ratewise.plans.inputs import DEFAULT_TTL_SECONDS, Inputs, as_of_column
 from ratewise.session import new_path
 from ratewise.sources.tables import read_table, write_table
 
@@ -71,6 +71,14 @@ def top_popular(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame
     return features.top_popular(features.item_popularity(inp.ratings, inp.products), n)
 
 
+def export_popular_list(spark: SparkSession, tables_dir: str, n: int = 100, as_of=None,
+                        ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """The stored cold-start record: the top ``n`` products as a JSON list."""
+    inp = Inputs(spark, tables_dir)
+    return export.popular_record(features.item_popularity(inp.ratings, inp.products), as_of_column(as_of), n,
+                                 ttl_seconds).select("key", "value", "expires_at")
+
+
 def split_cutoff(spark: SparkSession, tables_dir: str, q: float = 0.8, rel_err: float = 0.02) -> DataFrame:
     ratings = Inputs(spark, tables_dir).ratings
     c = split.approx_cutoff(ratings, q, rel_err) if rel_err > 0 else split.exact_cutoff(ratings, q)

@@ -12,8 +12,8 @@ from functools import cache
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PREFIXES = {"{valid}": "valid_reviews", "{dictionaries}": "dictionaries", "{standin}": "standin",
-             "{split}": "exact_split"}
+_PREFIXES = {"{valid}": "valid_reviews", "{dictionaries}": "dictionaries", "{latest}": "latest_metrics",
+             "{store}": "store_lists"}
 
 
 @cache

@@ -59,3 +59,34 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ratewise`` importable by the Python workers of this session.
+
+    The Arrow kernels (block scoring, network scoring, shard training) run
+    on the executors, and the session is supplied by the caller, so the
+    package is zipped once per application on the driver and distributed
+    with ``addPyFile``, as ``spark-submit --py-files`` would.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import os
+    import zipfile
+    from pathlib import Path
+
+    import ratewise
+
+    root = Path(ratewise.__file__).parent
+    target = os.path.join(tempfile.mkdtemp(prefix="ratewise-pyfiles-"), "ratewise.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, str(Path("ratewise") / path.relative_to(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
