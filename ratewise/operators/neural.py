@@ -76,10 +76,13 @@ def pair_features_np(u: np.ndarray, v: np.ndarray) -> np.ndarray:
 
 class HeadScorer:
     """Block scorer for ``ratewise.operators.scoring``: scores of every user
-    row against every product row, with the first layer decomposed."""
+    row against every product row, with the first layer decomposed.  The
+    hidden activations are built for slices of products so that at most
+    ``max_cells`` values are held at once."""
 
-    def __init__(self, head: Head):
+    def __init__(self, head: Head, max_cells: int = 4_000_000):
         self.head = head
+        self.max_cells = max_cells
 
     def __call__(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
         w0, b0 = self.head.weights[0], self.head.biases[0]
@@ -88,14 +91,18 @@ class HeadScorer:
         c = v @ w0[:, d:2 * d].T                 # product term, n_i x h
         wd = w0[:, 2 * d]                        # dot-product weights, h
         dots = u @ v.T                           # n_u x n_i
-        h = a[:, None, :] + c[None, :, :] + dots[:, :, None] * wd + b0
-        h = np.maximum(h, 0.0)
+        out = np.empty(dots.shape)
+        step = max(1, self.max_cells // max(1, u.shape[0] * w0.shape[0]))
         last = len(self.head.weights) - 1
-        for layer in range(1, last + 1):
-            h = h @ self.head.weights[layer].T + self.head.biases[layer]
-            if layer < last:
-                h = np.maximum(h, 0.0)
-        return h[:, :, 0]
+        for j in range(0, v.shape[0], step):
+            h = a[:, None, :] + c[None, j:j + step, :] + dots[:, j:j + step, None] * wd + b0
+            h = np.maximum(h, 0.0)
+            for layer in range(1, last + 1):
+                h = h @ self.head.weights[layer].T + self.head.biases[layer]
+                if layer < last:
+                    h = np.maximum(h, 0.0)
+            out[:, j:j + step] = h[:, :, 0]
+        return out
 
 
 # ---------------------------------------------------------------- tables
@@ -198,4 +205,4 @@ def recommend(user_vecs: DataFrame, item_vecs: DataFrame, head: Head, k: int = 1
     """Top ``k`` products by network score over the whole catalogue for
     every user in ``user_vecs``: ``(user_idx, recommendations)``."""
     return top_k_lists(user_vecs, item_vecs, k, HeadScorer(head), score_type="double",
-                       user_block_rows=256, item_block_rows=2048, user_chunk=8)
+                       user_block_rows=256, user_chunk=16)

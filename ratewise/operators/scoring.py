@@ -5,9 +5,9 @@ rows for 630 thousand users and 112 thousand products.  Instead users and
 products are grouped into blocks of vectors; every (user block, product
 block) pair is formed by an equi-join on the pair of block ids; one Arrow task
 scores a block pair in memory (a matrix product, or a small network) and
-emits only each user's ``k`` best products of that block; a per-user
-top-``k`` over at most ``k x (number of product blocks)`` candidates then
-gives the answer.  The order is score descending, then product index
+emits, per user, one row holding that block's ``k`` best products.  With one
+product block that row is the answer; otherwise each user's rows (at most
+``k x number of product blocks`` entries) are merged by one sort.  The order is score descending, then product index
 ascending, so blocks never change the result.
 """
 
@@ -27,7 +27,7 @@ from ratewise.session import ship_package
 # score matrix (n_u x n_i), in double.
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-CANDIDATE_SCHEMA = "user_idx int, item_idx int, score double"
+ARRAY_SCHEMA = "user_idx int, items array<int>, scores array<double>"
 
 
 def dot_scorer(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -49,23 +49,25 @@ def _blocks(vectors: DataFrame, block: F.Column, prefix: str) -> DataFrame:
 
 def top_k_of_block(scores: np.ndarray, item_idx: np.ndarray, k: int):
     """Per row of ``scores``, the ``k`` best columns by (score desc, item
-    index asc); returns (row, column) index arrays in rank order."""
+    index asc); returns (row, column) index arrays, rows ascending and each
+    row's columns in rank order.
+
+    Vectorised: the k-th largest score of every row is found by one
+    partition, all columns reaching it (ties included) are kept, and one
+    lexicographic sort orders the candidates."""
     n_u, n_i = scores.shape
-    rows, cols = [], []
-    if k <= 0 or n_i == 0:
+    if k <= 0 or n_i == 0 or n_u == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    for r in range(n_u):
-        s = scores[r]
-        if n_i > k:
-            kth = np.partition(s, n_i - k)[n_i - k]
-            cand = np.nonzero(s >= kth)[0]
-        else:
-            cand = np.arange(n_i)
-        order = np.lexsort((item_idx[cand], -s[cand]))[:k]
-        chosen = cand[order]
-        rows.append(np.full(len(chosen), r))
-        cols.append(chosen)
-    return np.concatenate(rows), np.concatenate(cols)
+    if n_i > k:
+        kth = np.partition(scores, n_i - k, axis=1)[:, n_i - k]
+        rows, cols = np.nonzero(scores >= kth[:, None])
+    else:
+        rows, cols = np.nonzero(np.ones(scores.shape, dtype=bool))
+    order = np.lexsort((item_idx[cols], -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, np.arange(n_u))
+    keep = (np.arange(len(rows)) - starts[rows]) < k
+    return rows[keep], cols[keep]
 
 
 def _score_pairs(scorer: Scorer, k: int, user_chunk: int):
@@ -89,26 +91,29 @@ def _score_pairs(scorer: Scorer, k: int, user_chunk: int):
                     rr, cc = top_k_of_block(S, iidx, k)
                     if len(rr) == 0:
                         continue
+                    # One row per user: its best products of this block in order.
+                    bounds = np.searchsorted(rr, np.arange(S.shape[0] + 1))
+                    offsets = pa.array(bounds.astype(np.int32))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(uidx[s0:s0 + user_chunk][rr], pa.int32()),
-                         pa.array(iidx[cc], pa.int32()),
-                         pa.array(S[rr, cc], pa.float64())],
-                        names=["user_idx", "item_idx", "score"])
+                        [pa.array(uidx[s0:s0 + user_chunk], pa.int32()),
+                         pa.ListArray.from_arrays(offsets, pa.array(iidx[cc], pa.int32())),
+                         pa.ListArray.from_arrays(offsets, pa.array(S[rr, cc], pa.float64()))],
+                        names=["user_idx", "items", "scores"])
     return run
 
 
-def top_k_candidates(users: DataFrame, items: DataFrame, k: int, scorer: Scorer = dot_scorer,
-                     user_block_rows: int = 512, item_block_rows: int = 4096,
-                     user_chunk: int = 64) -> DataFrame:
-    """Each user's ``k`` best products: ``(user_idx, item_idx, score, rank)``
-    with rank from 1.  ``users`` and ``items`` are ``(idx, vec)`` frames; the
-    two counts size the blocks."""
-    ship_package(users.sparkSession)
+def top_k_arrays(users: DataFrame, items: DataFrame, k: int, scorer: Scorer = dot_scorer,
+                 user_block_rows: int = 512, item_block_rows: int = 16384,
+                 user_chunk: int = 64) -> DataFrame:
+    """Each user's ``k`` best products as two aligned arrays in rank order:
+    ``(user_idx, items array<int>, scores array<double>)``.  ``users`` and
+    ``items`` are ``(idx, vec)`` frames; the two counts size the blocks."""
+    spark = users.sparkSession
+    ship_package(spark)
     n_users = users.count()
     n_items = items.count()
     if n_users == 0 or n_items == 0 or k <= 0:
-        spark = users.sparkSession
-        return spark.createDataFrame([], CANDIDATE_SCHEMA + ", rank int")
+        return spark.createDataFrame([], ARRAY_SCHEMA)
     n_ub = max(1, math.ceil(n_users / user_block_rows))
     n_ib = max(1, math.ceil(n_items / item_block_rows))
     ub = _blocks(users, F.pmod(F.xxhash64("idx"), F.lit(n_ub)), "u").withColumnRenamed("_block", "_ublock")
@@ -118,25 +123,43 @@ def top_k_candidates(users: DataFrame, items: DataFrame, k: int, scorer: Scorer
     # The explicit repartition spreads the pairs over tasks, since the pair
     # data is small in bytes but heavy in compute.
     n_pairs = n_ub * n_ib
-    tasks = max(1, min(n_pairs, 4 * users.sparkSession.sparkContext.defaultParallelism))
+    tasks = max(1, min(n_pairs, 4 * spark.sparkContext.defaultParallelism))
     pairs = (ub.withColumn("_iblock", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))))
              .join(ib.withColumn("_ublock", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)))),
                    ["_ublock", "_iblock"])
              .repartition(tasks, "_ublock", "_iblock"))
-    cand = pairs.select("u_idx", "u_flat", "i_idx", "i_flat").mapInArrow(
-        _score_pairs(scorer, k, user_chunk), CANDIDATE_SCHEMA)
-    w = Window.partitionBy("user_idx").orderBy(F.col("score").desc(), F.col("item_idx").asc())
-    return cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(k))
+    per_block = pairs.select("u_idx", "u_flat", "i_idx", "i_flat").mapInArrow(
+        _score_pairs(scorer, k, user_chunk), ARRAY_SCHEMA)
+    if n_ib == 1:
+        return per_block
+    # Merge a user's per-block lists: at most k x (product blocks) entries.
+    merged = per_block.groupBy("user_idx").agg(
+        F.flatten(F.collect_list(F.arrays_zip(F.col("scores").alias("s"), F.col("items").alias("i"))))
+        .alias("_c"))
+    ranked = merged.select("user_idx", F.slice(F.array_sort(
+        "_c", lambda a, b: F.when(a["s"] > b["s"], -1).when(a["s"] < b["s"], 1)
+        .when(a["i"] < b["i"], -1).when(a["i"] > b["i"], 1).otherwise(0)), 1, k).alias("_c"))
+    return ranked.select("user_idx", F.transform("_c", lambda e: e["i"]).alias("items"),
+                         F.transform("_c", lambda e: e["s"]).alias("scores"))
+
+
+def top_k_candidates(users: DataFrame, items: DataFrame, k: int, scorer: Scorer = dot_scorer,
+                     **block_args) -> DataFrame:
+    """Each user's ``k`` best products as rows: ``(user_idx, item_idx,
+    score, rank)`` with rank from 1."""
+    arrays = top_k_arrays(users, items, k, scorer, **block_args)
+    flat = arrays.select("user_idx", F.posexplode(F.arrays_zip("items", "scores")).alias("_p", "_e"))
+    return flat.select("user_idx", F.col("_e.items").alias("item_idx"), F.col("_e.scores").alias("score"),
+                       (F.col("_p") + 1).cast("int").alias("rank"))
 
 
 def top_k_lists(users: DataFrame, items: DataFrame, k: int, scorer: Scorer = dot_scorer,
                 score_type: str = "double", **block_args) -> DataFrame:
     """Each user's ranked list: ``(user_idx, recommendations
     array<struct<item_idx:int, rating:score_type>>)`` in rank order."""
-    top = top_k_candidates(users, items, k, scorer, **block_args)
-    grouped = top.groupBy("user_idx").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "item_idx", "score"))).alias("_l"))
-    return grouped.select(
+    arrays = top_k_arrays(users, items, k, scorer, **block_args)
+    return arrays.select(
         "user_idx",
-        F.transform("_l", lambda x: F.struct(x["item_idx"].alias("item_idx"),
-                                             x["score"].cast(score_type).alias("rating"))).alias("recommendations"))
+        F.transform(F.arrays_zip("items", "scores"),
+                    lambda e: F.struct(e["items"].alias("item_idx"),
+                                       e["scores"].cast(score_type).alias("rating"))).alias("recommendations"))
