@@ -23,19 +23,21 @@ from ratewise.session import shared_dir, shuffle_partitions
 _POS_BITS = 33  # monotonically_increasing_id(): partition index << 33 | row position
 
 
-def dense_rank_ids(counts: DataFrame, num_ranges: int | None = None) -> DataFrame:
-    """``counts(id, n)`` -> ``(id, idx, n)`` with ``idx`` the 0-based position
-    in the order (n desc, id asc)."""
-    spark = counts.sparkSession
+def global_positions(df: DataFrame, order: list, num_ranges: int | None = None,
+                     name: str = "position") -> DataFrame:
+    """``df`` with ``name``, each row's 0-based position in the total
+    ``order`` (which must break all ties), computed by ranges: no task ever
+    holds more than one range of rows."""
+    spark = df.sparkSession
     shared_dir(spark)
     p = num_ranges or shuffle_partitions(spark)
-    order = [F.col("n").desc(), F.col("id").asc()]
+    cols = df.columns
     numbered = (
-        counts.repartitionByRange(p, *order)
+        df.repartitionByRange(p, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .select(
-            "id", "n",
+            *cols,
             F.shiftright("_mid", _POS_BITS).alias("_range"),
             F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"),
         )
@@ -51,7 +53,14 @@ def dense_rank_ids(counts: DataFrame, num_ranges: int | None = None) -> DataFram
         ).alias("_offset"),
     )
     return numbered.join(F.broadcast(offsets), "_range").select(
-        "id", (F.col("_offset") + F.col("_pos")).cast("int").alias("idx"), "n")
+        *cols, (F.col("_offset") + F.col("_pos")).alias(name))
+
+
+def dense_rank_ids(counts: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """``counts(id, n)`` -> ``(id, idx, n)`` with ``idx`` the 0-based position
+    in the order (n desc, id asc)."""
+    ranked = global_positions(counts.select("id", "n"), [F.col("n").desc(), F.col("id").asc()], num_ranges, "_idx")
+    return ranked.select("id", F.col("_idx").cast("int").alias("idx"), "n")
 
 
 def fit_id_dictionary(ratings: DataFrame, column: str, num_ranges: int | None = None) -> DataFrame:
