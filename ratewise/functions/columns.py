@@ -19,12 +19,15 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 def is_valid_review(
     user_id: str = "user_id", item_id: str = "item_id", ts: str = "ts", rating: str = "rating"
 ) -> Column:
-    """True when the ids and time are present and the rating lies in 1..5."""
+    """True when the ids and time are present and the rating lies in 1..5
+    (null for a null rating, which a filter treats as false).  Written as
+    plain comparisons so that the Parquet scan can skip row groups."""
     return (
         F.col(user_id).isNotNull()
         & F.col(item_id).isNotNull()
         & F.col(ts).isNotNull()
-        & F.coalesce(F.col(rating).between(1.0, 5.0), F.lit(False))
+        & (F.col(rating) >= F.lit(1.0))
+        & (F.col(rating) <= F.lit(5.0))
     )
 
 
