@@ -8,6 +8,7 @@ block scoring that work the same for any factor source.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -79,23 +80,25 @@ class GridResult:
 
 
 def grid_search(train: DataFrame, test: DataFrame, grid=GRID, max_iter: int = MAX_ITER, seed: int = 42,
-                on_run=None) -> GridResult:
+                on_run=None, parallelism: int = 4) -> GridResult:
     """Fit each setting on ``train``, score the ``test`` rows whose user and
     product occur in train, and pick the lowest RMSE (first on a tie).
 
-    ``on_run(rank, reg_param, model, metrics_row)`` is called after each fit,
-    for instance to log the run and save the model.
+    Up to ``parallelism`` settings are fitted at once from driver threads
+    (each fit is seeded, so the results do not depend on it); scoring and
+    ``on_run(rank, reg_param, model, metrics_row)`` -- for instance logging
+    the run and saving the model -- follow in grid order.
     """
     spark = train.sparkSession
-    rows, models = [], []
-    for rank, reg in grid:
-        model = fit(train, rank, reg, max_iter, seed)
+    data = train.select("user_idx", "item_idx", F.col("rating").cast("float"))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
+        models = list(pool.map(lambda cfg: fit(data, cfg[0], cfg[1], max_iter, seed), grid))
+    rows = []
+    for (rank, reg), model in zip(grid, models):
         f = factor_tables(model)
         pred = predict(test, side(f, "user"), side(f, "item"))
         m = rating_errors(pred).first()
-        row = (run_name(rank, reg), int(rank), float(reg), m["rmse"], m["mae"], int(m["n_rows"]))
-        rows.append(row)
-        models.append(model)
+        rows.append((run_name(rank, reg), int(rank), float(reg), m["rmse"], m["mae"], int(m["n_rows"])))
         if on_run is not None:
             on_run(rank, reg, model, m)
     best = min(range(len(rows)), key=lambda j: (float("inf") if rows[j][3] is None else rows[j][3], j))

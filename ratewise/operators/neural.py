@@ -205,4 +205,4 @@ def recommend(user_vecs: DataFrame, item_vecs: DataFrame, head: Head, k: int = 1
     """Top ``k`` products by network score over the whole catalogue for
     every user in ``user_vecs``: ``(user_idx, recommendations)``."""
     return top_k_lists(user_vecs, item_vecs, k, HeadScorer(head), score_type="double",
-                       user_block_rows=256, user_chunk=16)
+                       user_chunk=16)

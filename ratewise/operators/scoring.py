@@ -102,32 +102,41 @@ def _score_pairs(scorer: Scorer, k: int, user_chunk: int):
     return run
 
 
+# Product blocks are broadcast when the whole product side, as doubles, is at
+# most this many bytes; beyond it the block pairs are formed by a shuffle.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
 def top_k_arrays(users: DataFrame, items: DataFrame, k: int, scorer: Scorer = dot_scorer,
-                 user_block_rows: int = 512, item_block_rows: int = 16384,
+                 user_block_rows: int = 4096, item_block_rows: int = 16384,
                  user_chunk: int = 64) -> DataFrame:
     """Each user's ``k`` best products as two aligned arrays in rank order:
     ``(user_idx, items array<int>, scores array<double>)``.  ``users`` and
-    ``items`` are ``(idx, vec)`` frames; the two counts size the blocks."""
+    ``items`` are ``(idx, vec)`` frames; their counts size the blocks."""
     spark = users.sparkSession
     ship_package(spark)
     n_users = users.count()
-    n_items = items.count()
+    item_stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
+    n_items, dim = item_stats["n"], item_stats["d"] or 0
     if n_users == 0 or n_items == 0 or k <= 0:
         return spark.createDataFrame([], ARRAY_SCHEMA)
     n_ub = max(1, math.ceil(n_users / user_block_rows))
     n_ib = max(1, math.ceil(n_items / item_block_rows))
     ub = _blocks(users, F.pmod(F.xxhash64("idx"), F.lit(n_ub)), "u").withColumnRenamed("_block", "_ublock")
     ib = _blocks(items, F.pmod(F.col("idx"), F.lit(n_ib)), "i").withColumnRenamed("_block", "_iblock")
-    # Every (user block, product block) pair meets once: each side lists the
-    # block ids of the other side and the two are equi-joined on the pair.
-    # The explicit repartition spreads the pairs over tasks, since the pair
-    # data is small in bytes but heavy in compute.
-    n_pairs = n_ub * n_ib
-    tasks = max(1, min(n_pairs, 4 * spark.sparkContext.defaultParallelism))
-    pairs = (ub.withColumn("_iblock", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))))
-             .join(ib.withColumn("_ublock", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)))),
-                   ["_ublock", "_iblock"])
-             .repartition(tasks, "_ublock", "_iblock"))
+    with_ids = ub.withColumn("_iblock", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))))
+    tasks = max(1, min(n_ub * n_ib, 4 * spark.sparkContext.defaultParallelism))
+    if n_items * dim * 8 <= BROADCAST_MAX_BYTES:
+        # The whole product side is small (checked above): every user block
+        # meets every product block without moving the product blocks again.
+        pairs = with_ids.repartition(tasks, "_ublock", "_iblock").join(F.broadcast(ib), "_iblock")
+    else:
+        # Every (user block, product block) pair meets once: each side lists
+        # the block ids of the other side and the two are equi-joined on the
+        # pair; user-specified partitioning keeps the heavy scoring spread.
+        pairs = (with_ids.repartition(tasks, "_ublock", "_iblock")
+                 .join(ib.withColumn("_ublock", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))))
+                       .repartition(tasks, "_ublock", "_iblock"), ["_ublock", "_iblock"]))
     per_block = pairs.select("u_idx", "u_flat", "i_idx", "i_flat").mapInArrow(
         _score_pairs(scorer, k, user_chunk), ARRAY_SCHEMA)
     if n_ib == 1:

@@ -60,7 +60,7 @@ def neural_lists(model: NeuralModel, user_idx: DataFrame, k: int, round_scores:
     users = user_idx.select("user_idx").distinct()
     uvec = model.user_vecs.join(users.withColumnRenamed("user_idx", "idx"), "idx", "left_semi")
     top = top_k_candidates(uvec, model.item_vecs, k, neural.HeadScorer(model.head),
-                           user_block_rows=256, user_chunk=16)
+                           user_chunk=16)
     names = model.items.select(F.col("idx").alias("item_idx"), F.col("id").alias("item_id"))
     named = top.join(names, "item_idx")
     score = round4("score") if round_scores else F.col("score")

@@ -43,27 +43,30 @@ def most_active_users(spark: SparkSession, tables_dir: str, n: int = 200) -> Dat
     return indexing.most_active_users(Inputs(spark, tables_dir).users, n)
 
 
+def _stored(spark: SparkSession, df: DataFrame, out_path: str | None, name: str) -> DataFrame:
+    """Replace the stored table at ``out_path`` (a fresh shared path when
+    none is given) with ``df`` and return the stored table."""
+    path = out_path or new_path(spark, name)
+    write_table(df, path)
+    return read_table(spark, path)
+
+
 def user_profiles(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Per-user profile table; stored (replacing) when ``out_path`` is given."""
-    prof = features.user_profiles(Inputs(spark, tables_dir).ratings)
-    if out_path:
-        write_table(prof, out_path)
-        return read_table(spark, out_path)
-    return prof
+    """Per-user profile table, stored (replacing) at ``out_path``."""
+    return _stored(spark, features.user_profiles(Inputs(spark, tables_dir).ratings), out_path, "user-profiles")
 
 
 def item_profiles(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Per-product profile table, stored (replacing) at ``out_path``."""
     inp = Inputs(spark, tables_dir)
-    prof = features.item_profiles(inp.ratings, inp.products)
-    if out_path:
-        write_table(prof, out_path)
-        return read_table(spark, out_path)
-    return prof
+    return _stored(spark, features.item_profiles(inp.ratings, inp.products), out_path, "item-profiles")
 
 
-def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_popularity(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Popularity table, stored (replacing) at ``out_path``, best first."""
     inp = Inputs(spark, tables_dir)
-    return features.item_popularity(inp.ratings, inp.products)
+    stored = _stored(spark, features.item_popularity(inp.ratings, inp.products), out_path, "popularity")
+    return stored.orderBy(F.col("score").desc(), F.col("item_id").asc())
 
 
 def top_popular(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -85,10 +88,18 @@ def split_cutoff(spark: SparkSession, tables_dir: str, q: float = 0.8, rel_err:
     return split.cutoff_frame(spark, c)
 
 
-def temporal_split(spark: SparkSession, tables_dir: str, rel_err: float = 0.02) -> DataFrame:
+def temporal_split(spark: SparkSession, tables_dir: str, rel_err: float = 0.02,
+                   out_dir: str | None = None) -> DataFrame:
+    """Label every valid rating train or test at one cutoff, and store the
+    two sides as the tables ``train`` and ``test`` below ``out_dir``."""
+    out_dir = out_dir or new_path(spark, "split")
     inp = Inputs(spark, tables_dir)
     c = inp.cutoff(exact=rel_err <= 0)
-    return split.temporal_split(inp.ratings, c)
+    write_table(split.temporal_split(inp.ratings, c), f"{out_dir}/all")
+    labelled = read_table(spark, f"{out_dir}/all")
+    write_table(labelled.where(F.col("split") == "train").drop("split"), f"{out_dir}/train")
+    write_table(labelled.where(F.col("split") == "test").drop("split"), f"{out_dir}/test")
+    return labelled
 
 
 def split_summary(spark: SparkSession, tables_dir: str, rel_err: float = 0.02) -> DataFrame:
