@@ -90,3 +90,21 @@ def cold_start_coverage(train: DataFrame, test: DataFrame) -> DataFrame:
     return counts.select(
         "user_seen", "item_seen", "n_rows",
         F.try_divide(F.col("n_rows") * F.lit(100.0), total).alias("pct"))
+
+
+def baseline_errors(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Errors of the two trivial predictors on the test rows, the floor a
+    trained model must beat: ``global_mean`` (the mean train rating) and
+    ``item_mean`` (the product's mean train rating, the global mean for a
+    product without train rows).  One row per predictor with ``n_rows``,
+    ``rmse`` and ``mae``.  The product means are one row per product, joined
+    to the test rows."""
+    means = train.groupBy("item_id").agg(F.avg("rating").alias("_item_mean"))
+    mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
+    scored = test.select("item_id", "rating").join(means, "item_id", "left")
+    rows = []
+    for name, pred in (("global_mean", mean), ("item_mean", F.coalesce(F.col("_item_mean"), mean))):
+        e = pred - F.col("rating")
+        rows.append(scored.agg(F.count(F.lit(1)).alias("n_rows"), F.sqrt(F.avg(e * e)).alias("rmse"),
+                               F.avg(F.abs(e)).alias("mae")).select(F.lit(name).alias("predictor"), "*"))
+    return rows[0].unionByName(rows[1])

@@ -120,7 +120,10 @@ def top_k_arrays(users: DataFrame, items: DataFrame, k: int, scorer: Scorer = do
     n_items, dim = item_stats["n"], item_stats["d"] or 0
     if n_users == 0 or n_items == 0 or k <= 0:
         return spark.createDataFrame([], ARRAY_SCHEMA)
-    n_ub = max(1, math.ceil(n_users / user_block_rows))
+    # At least two user blocks per core (of at least 64 users), so that the
+    # scoring spreads over the cluster even when few users are scored.
+    cores = spark.sparkContext.defaultParallelism
+    n_ub = max(1, math.ceil(n_users / user_block_rows), min(2 * cores, math.ceil(n_users / 64)))
     n_ib = max(1, math.ceil(n_items / item_block_rows))
     ub = _blocks(users, F.pmod(F.xxhash64("idx"), F.lit(n_ub)), "u").withColumnRenamed("_block", "_ublock")
     ib = _blocks(items, F.pmod(F.col("idx"), F.lit(n_ib)), "i").withColumnRenamed("_block", "_iblock")

@@ -211,3 +211,14 @@ def source_mix(answers: DataFrame) -> DataFrame:
     per_channel = F.sum("n_requests").over(Window.partitionBy("channel"))
     return counts.select("channel", "source", "n_requests",
                          (F.col("n_requests") * F.lit(100.0) / per_channel).alias("pct"), "avg_count")
+
+
+def store_expiry_profile(store: DataFrame, as_of: Column) -> DataFrame:
+    """Per UTC day, how many stored records live at ``as_of`` expire that
+    day (records without expiry under a null day), to plan the next export
+    before the store goes cold.  Personal and popular records are counted
+    apart."""
+    live = store.where(live_at("expires_at", as_of))
+    kind = F.when(F.col("key") == F.lit(COLD_START_KEY), F.lit("popular")).otherwise(F.lit("personal"))
+    return live.groupBy(F.to_date("expires_at").alias("expiry_date"), kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("n_records"))

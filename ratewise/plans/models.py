@@ -41,6 +41,14 @@ def cold_start_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.cold_start_coverage(split.train_rows(inp.ratings, c), split.test_rows(inp.ratings, c))
 
 
+def baseline_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the global-mean and product-mean predictors on the test
+    slice (exact cutoff)."""
+    inp = Inputs(spark, tables_dir)
+    c = inp.exact_cutoff
+    return evaluate.baseline_errors(split.train_rows(inp.ratings, c), split.test_rows(inp.ratings, c))
+
+
 # ------------------------------------------------------------ factorisation
 
 

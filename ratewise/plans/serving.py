@@ -45,3 +45,7 @@ def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     n_items = inp.items.count()
     return serving.candidate_pairs(inp.table("requests"), inp.users, n_items)
+
+
+def store_expiry_profile(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return serving.store_expiry_profile(Inputs(spark, tables_dir).table("cache_entries"), as_of_column(as_of))

@@ -61,7 +61,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def canon(v, digits: int = 6):
     """A comparable, hashable form of one cell from either engine."""
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, Row):
         return tuple(canon(x, digits) for x in v)
@@ -84,6 +84,8 @@ def canon(v, digits: int = 6):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day).isoformat()
     try:
         if pd.isna(v):
             return None

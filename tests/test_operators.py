@@ -14,7 +14,7 @@ from ratewise.functions.lists import ITEMS_TYPE
 from ratewise.operators import evaluate, features, indexing, neural, scoring, serving, split, stats
 from ratewise.sources import store as store_ops
 
-# The hand-worked ratings: (user_id, item_id, rating, ts).
+# Hand-worked ratings made up for the test: (user_id, item_id, rating, ts).
 HAND = [
     ("u1", "a", 5.0, 1000), ("u1", "b", 3.0, 2000), ("u2", "a", 4.0, 3000), ("u2", "b", 2.0, 4000),
     ("u3", "a", 1.0, 5000), ("u3", "d", 5.0, 6000), ("u2", "c", 5.0, 8000), ("u4", "b", 4.0, 8000),
@@ -93,6 +93,7 @@ def test_cascade_tiers_hand_case(spark, hand, hand_dicts):
     users, items = hand_dicts
     when = dt.datetime(2023, 10, 1, tzinfo=dt.timezone.utc)
     later = when + dt.timedelta(days=7)
+    # Stored lists and requests made up for the test.
     store = spark.createDataFrame([
         ("recs:als:u1", '[{"asin": "c", "score": 2.0}, {"asin": "a", "score": 1.0}]', when, later),
         ("recs:cold_start", '[{"asin": "c", "score": 2.8}, {"asin": "a", "score": 2.0}, {"asin": "b", "score": 1.8}]',
@@ -232,6 +233,7 @@ def test_init_vectors_are_standard_normal_and_stable(spark):
 
 def test_store_upsert_is_idempotent_and_keeps_other_keys(spark):
     t0 = dt.datetime(2023, 9, 1, tzinfo=dt.timezone.utc)
+    # Store records made up for the test.
     old = spark.createDataFrame([("k1", "[]", t0, t0), ("k2", "[]", t0, None)],
                                 "key string, value string, written_at timestamp, expires_at timestamp")
     new = spark.createDataFrame([("k2", '[{"asin": "x", "score": 1.0}]', None)],

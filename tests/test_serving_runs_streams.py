@@ -27,6 +27,8 @@ QUERIES = {
     "candidate_pairs": serving.candidate_pairs,
     "relevant_items": models.relevant_items,
     "cold_start_coverage": models.cold_start_coverage,
+    "baseline_errors": models.baseline_errors,
+    "store_expiry_profile": serving.store_expiry_profile,
     "stream_user_profiles": stream_jobs.stream_user_profiles,
     "stream_item_popularity": stream_jobs.stream_item_popularity,
     "ingest_reviews_stream": stream_jobs.ingest_reviews_stream,

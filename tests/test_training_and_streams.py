@@ -164,3 +164,31 @@ def test_resumed_refresh_equals_uninterrupted_refresh(spark):
     for name in ("indexed", "als_results", "store"):
         assert _multiset(oa[name].drop("written_at") if name == "store" else oa[name]) == \
             _multiset(ob[name].drop("written_at") if name == "store" else ob[name]), name
+
+
+def test_serving_stream_answers_each_request_once(spark):
+    from ratewise.operators import serving
+    from ratewise.streaming import serve as serve_stream
+
+    small = data_dir("sf0.001")
+    inp = Inputs(spark, small)
+    users, items = inp.users, inp.items
+    uv = users.select("idx", F.array(F.lit(1.0), (F.col("idx") % 7).cast("double")).alias("vec"))
+    iv = items.select("idx", F.array((F.col("idx") % 5).cast("double"), F.lit(1.0)).alias("vec"))
+    head = neural.Head([np.ones((1, 5))], [np.zeros(1)])
+    model = serving.NeuralModel(uv, iv, head, users, items)
+    store = inp.table("cache_entries")
+
+    table = pq.read_table(os.path.join(small, "requests.parquet")).sort_by("requested_at")
+    feed = tempfile.mkdtemp(prefix="requests-")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(feed, "a.parquet"))
+    out = tempfile.mkdtemp(prefix="answers-")
+    serve_stream.run_serving(spark, feed, store, model, out, max_files_per_trigger=1)
+    pq.write_table(table.slice(half), os.path.join(feed, "b.parquet"))
+    serve_stream.run_serving(spark, feed, store, model, out, max_files_per_trigger=1)
+    serve_stream.run_serving(spark, feed, store, model, out, max_files_per_trigger=1)
+    got = serve_stream.answers(spark, out)
+    want = serving.serve(inp.table("requests"), store, model).select(*serving.ANSWER_COLUMNS)
+    assert got.count() == got.select("request_id").distinct().count() == table.num_rows
+    assert _multiset(got) == _multiset(want)
