@@ -220,5 +220,6 @@ def store_expiry_profile(store: DataFrame, as_of: Column) -> DataFrame:
     apart."""
     live = store.where(live_at("expires_at", as_of))
     kind = F.when(F.col("key") == F.lit(COLD_START_KEY), F.lit("popular")).otherwise(F.lit("personal"))
-    return live.groupBy(F.to_date("expires_at").alias("expiry_date"), kind.alias("kind")).agg(
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("expires_at") / F.lit(86_400_000_000)).cast("int"))
+    return live.groupBy(utc_day.alias("expiry_date"), kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("n_records"))

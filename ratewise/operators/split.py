@@ -61,12 +61,11 @@ def exact_cutoff(ratings: DataFrame, q: float = 0.8, num_ranges: int | None = No
 
 
 def cutoff_frame(spark, cutoff: int | None) -> DataFrame:
-    """One row: the cutoff and its UTC calendar date (yyyy-MM-dd)."""
+    """One row: the cutoff and its UTC calendar date (yyyy-MM-dd), computed
+    from the epoch milliseconds so the session time zone plays no part."""
     c = F.lit(cutoff).cast("long")
-    return spark.range(1).select(
-        c.alias("cutoff"),
-        F.date_format(F.timestamp_millis(c), "yyyy-MM-dd").alias("cutoff_date"),
-    )
+    day = F.date_from_unix_date(F.floor(c / F.lit(86_400_000)).cast("int"))
+    return spark.range(1).select(c.alias("cutoff"), day.cast("string").alias("cutoff_date"))
 
 
 def split_label(cutoff: int) -> F.Column:
