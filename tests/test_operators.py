@@ -267,3 +267,14 @@ def test_decode_keeps_order_and_empty_lists(spark):
 
 def test_items_type_is_declared():
     assert ITEMS_TYPE.startswith("array<struct<item_id")
+
+
+def test_catalogue_merge_is_idempotent(spark, sf0001):
+    from ratewise.sources import products
+
+    feed = products.read_products(spark, sf0001)
+    once = products.merge_products(None, feed)
+    twice = products.merge_products(once, feed)
+    rows = sorted(tuple(str(x) for x in r) for r in once.collect())
+    assert rows == sorted(tuple(str(x) for x in r) for r in twice.collect())
+    assert once.count() == once.select("item_id").distinct().count()
