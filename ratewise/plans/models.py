@@ -111,11 +111,14 @@ def train_als_on(spark: SparkSession, train: DataFrame, test: DataFrame, out_dir
     result.best_model.write().overwrite().save(f"{out_dir}/models/best")
     f = als.factor_tables(result.best_model)
     uf, itf = als.side(f, "user"), als.side(f, "item")
-    ranking = evaluate.ranking_summary(evaluate.ranking_per_user(als.recommend(uf, itf, k_eval), test, k_eval))
+    # One scoring pass: the stored lists hold k_store entries, and their
+    # first k_eval entries are the lists the ranking metrics need.
+    write_table(als.recommend(uf, itf, max(k_store, k_eval)), f"{out_dir}/lists")
+    lists = read_table(spark, f"{out_dir}/lists")
+    ranking = evaluate.ranking_summary(evaluate.ranking_per_user(lists, test, k_eval))
     write_table(ranking, f"{out_dir}/ranking")
     r = read_table(spark, f"{out_dir}/ranking").first()
     log.info("best model: precision@%d %s, recall@%d %s", k_eval, r["precision_at_k"], k_eval, r["recall_at_k"])
-    write_table(als.recommend(uf, itf, k_store), f"{out_dir}/lists")
     write_table(result.results, f"{out_dir}/results")
     train.unpersist()
     test.unpersist()

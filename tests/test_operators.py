@@ -278,3 +278,24 @@ def test_catalogue_merge_is_idempotent(spark, sf0001):
     rows = sorted(tuple(str(x) for x in r) for r in once.collect())
     assert rows == sorted(tuple(str(x) for x in r) for r in twice.collect())
     assert once.count() == once.select("item_id").distinct().count()
+
+
+def test_external_writer_gets_every_record_in_bounded_batches(spark, tmp_path):
+    import json as _json
+    import os
+    import uuid
+
+    # Records made up for the test.
+    records = spark.range(2500).select(
+        F.concat(F.lit("recs:als:u"), F.col("id").cast("string")).alias("key"),
+        F.lit("[]").alias("value"), F.lit(None).cast("timestamp").alias("expires_at")).repartition(3)
+    folder = str(tmp_path)
+
+    def write_batch(batch):
+        with open(os.path.join(folder, uuid.uuid4().hex + ".json"), "w") as fh:
+            _json.dump([k for k, _, _ in batch], fh)
+
+    store_ops.publish_with_writer(records, write_batch, batch_size=400)
+    batches = [_json.load(open(os.path.join(folder, f))) for f in os.listdir(folder)]
+    assert all(0 < len(b) <= 400 for b in batches)
+    assert sorted(k for b in batches for k in b) == sorted(f"recs:als:u{i}" for i in range(2500))
