@@ -126,14 +126,15 @@ def serve(requests: DataFrame, store: DataFrame, model: NeuralModel | None = Non
         answers.append(_answer(with_lists, "neural", items, keep))
         misses = misses.join(u.select("user_id"), "user_id", "left_anti")
 
-    # At most one popular record: the store's key is unique.
-    cold = store.where(F.col("key") == F.lit(COLD_START_KEY)).select(
-        F.col("key").alias("_ck"), F.col("expires_at").alias("_cexp"), parse_list("value").alias("_cl"))
-    rest = misses.withColumn("_ck", F.lit(COLD_START_KEY)).join(F.broadcast(cold), "_ck", "left")
-    ok = F.col("_cl").isNotNull() & live_at("_cexp", F.col("requested_at"))
+    # The popular record (the latest written, should the key repeat) as one
+    # scalar subquery: evaluated once, no join with the requests.
+    cold = store.where(F.col("key") == F.lit(COLD_START_KEY)).agg(F.max_by(
+        F.struct(F.col("expires_at").alias("e"), items_from_list(parse_list("value")).alias("l")),
+        F.col("written_at")).alias("_c")).scalar()
+    ok = cold["l"].isNotNull() & live_at(cold["e"], F.col("requested_at"))
     answers.append(_answer(
-        rest, F.when(ok, F.lit("cold_start")).otherwise(F.lit("unavailable")),
-        F.when(ok, F.slice(items_from_list(F.col("_cl")), 1, F.col("_k"))).otherwise(empty_items()), keep))
+        misses, F.when(ok, F.lit("cold_start")).otherwise(F.lit("unavailable")),
+        F.when(ok, F.slice(cold["l"], 1, F.col("_k"))).otherwise(empty_items()), keep))
     answers.append(_answer(rejected, "rejected", empty_items(), keep))
 
     out = answers[0]
