@@ -3,10 +3,10 @@ rest (the cutoff itself included) to test.
 
 The cutoff is a quantile of the rating times.  The approximate version is
 Spark's Greenwald-Khanna sketch (``percentile_approx``), one pass with
-partial sketches merged per partition.  The exact version never sorts the
-whole table in one place: per-time counts are range-partitioned, the range
-holding the wanted rank is found from one total per range, and only that
-range is scanned in order.
+partial sketches merged per partition.  The exact version is a distributed
+selection: sketches narrow the candidate rows around the wanted rank until a
+small, counted remainder can be ranked exactly -- no sort or shuffle of the
+whole time column.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.session import shared_dir, shuffle_partitions
 
 
 def approx_cutoff(ratings: DataFrame, q: float = 0.8, rel_err: float = 0.02) -> int | None:
@@ -30,34 +29,49 @@ def approx_cutoff(ratings: DataFrame, q: float = 0.8, rel_err: float = 0.02) ->
     return None if row is None or row["c"] is None else int(row["c"])
 
 
-def exact_cutoff(ratings: DataFrame, q: float = 0.8, num_ranges: int | None = None) -> int | None:
+def exact_cutoff(ratings: DataFrame, q: float = 0.8, exact_rows: int = 1_000_000,
+                 accuracy: int = 10_000, max_rounds: int = 8) -> int | None:
     """The smallest time ``t`` such that at least ``q * n`` ratings have
-    ``ts <= t`` (``q * n`` computed exactly in decimal)."""
-    spark = ratings.sparkSession
-    shared_dir(spark)
-    p = num_ranges or shuffle_partitions(spark)
-    per_ts = ratings.where(F.col("ts").isNotNull()).groupBy("ts").agg(F.count(F.lit(1)).alias("c"))
-    ranged = (per_ts.repartitionByRange(p, "ts")
-              .withColumn("_range", F.spark_partition_id())
-              .checkpoint())
-    # One total per range: at most p small rows reach the driver.
-    totals = ranged.groupBy("_range").agg(F.sum("c").alias("s")).orderBy("_range").collect()
-    n = sum(int(r["s"]) for r in totals)
+    ``ts <= t`` (``q * n`` computed exactly in decimal).
+
+    Distributed selection: while more than ``exact_rows`` candidate rows
+    remain, a quantile sketch (rank error ``1/accuracy``) brackets the wanted
+    rank, the rows below the bracket are counted, and only the rows inside it
+    are kept -- each round shrinks the candidates about ``accuracy / 4``
+    times and costs two scans of the time column, with no shuffle.  The last
+    few candidates (a checked count) are ranked exactly."""
+    ts = ratings.where(F.col("ts").isNotNull()).select("ts")
+    n = ts.count()
     if n == 0:
         return None
     target = max(1, math.ceil(Decimal(str(q)) * n))
-    before = 0
-    chosen = None
-    for r in totals:
-        if before + int(r["s"]) >= target:
-            chosen = int(r["_range"])
+    eps = 1.0 / accuracy
+    below = 0            # rows known to lie below the candidates
+    cand = ts
+    m = n
+    for _ in range(max_rounds):
+        if m <= exact_rows:
             break
-        before += int(r["s"])
-    if chosen is None:
-        return None
-    within = ranged.where(F.col("_range") == F.lit(chosen)).withColumn(
-        "_cum", F.lit(before) + F.sum("c").over(Window.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)))
-    return int(within.where(F.col("_cum") >= F.lit(target)).agg(F.min("ts")).first()[0])
+        f = (target - below) / m
+        lo_q, hi_q = max(0.0, f - 2 * eps), min(1.0, f + 2 * eps)
+        bounds = cand.agg(F.percentile_approx("ts", F.array(F.lit(lo_q), F.lit(hi_q)), F.lit(accuracy))
+                          .alias("b")).first()["b"]
+        lo, hi = int(bounds[0]), int(bounds[1])
+        if lo == hi:
+            # The wanted rank lies between two equal values: that value.
+            return lo
+        counts = cand.agg(F.count_if(F.col("ts") < F.lit(lo)).alias("lt"),
+                          F.count_if(F.col("ts").between(lo, hi)).alias("inside")).first()
+        below += int(counts["lt"])
+        m = int(counts["inside"])
+        cand = cand.where(F.col("ts").between(lo, hi))
+    # At most exact_rows candidates (checked above): their per-time counts
+    # are ranked in one ordered window.
+    per_ts = cand.groupBy("ts").agg(F.count(F.lit(1)).alias("c"))
+    ranked = per_ts.withColumn(
+        "_cum", F.lit(below) + F.sum("c").over(Window.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)))
+    row = ranked.where(F.col("_cum") >= F.lit(target)).agg(F.min("ts")).first()
+    return None if row[0] is None else int(row[0])
 
 
 def cutoff_frame(spark, cutoff: int | None) -> DataFrame:

@@ -17,10 +17,11 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[Health
 
 @SETTINGS
 @given(ts=st.lists(st.integers(min_value=-5, max_value=40), min_size=1, max_size=60),
-       q=st.sampled_from([0.5, 0.8, 0.95]), ranges=st.integers(min_value=1, max_value=5))
-def test_exact_cutoff_is_the_smallest_time_reaching_the_share(spark, ts, q, ranges):
+       q=st.sampled_from([0.5, 0.8, 0.95]), exact_rows=st.integers(min_value=1, max_value=80),
+       accuracy=st.sampled_from([4, 10, 1000]))
+def test_exact_cutoff_is_the_smallest_time_reaching_the_share(spark, ts, q, exact_rows, accuracy):
     df = spark.createDataFrame([(int(t),) for t in ts], "ts long")
-    got = split.exact_cutoff(df, q, num_ranges=ranges)
+    got = split.exact_cutoff(df, q, exact_rows=exact_rows, accuracy=accuracy)
     ordered = sorted(ts)
     need = math.ceil(q * len(ts) - 1e-9)
     assert got == ordered[max(need, 1) - 1]
