@@ -14,7 +14,8 @@ from ratewise.plans.inputs import Inputs
 from ratewise.session import new_path
 from ratewise.sources import products as product_source
 from ratewise.sources import reviews as review_source
-from ratewise.sources.tables import INPUT_TABLES, input_path, read_table, table_counts as count_tables
+from ratewise.sources.tables import INPUT_TABLES, input_path, read_table, write_table
+from ratewise.sources.tables import table_counts as count_tables
 
 log = logging.getLogger(__name__)
 
@@ -50,13 +51,14 @@ def cold_user_share(spark: SparkSession, tables_dir: str, min_ratings: int = 3)
 
 
 def explore_ratings(spark: SparkSession, tables_dir: str, min_ratings: int = 3,
-                    report: bool = True) -> DataFrame:
-    """The first-look job: one summary row; the per-rating counts are
-    reported to the log as well."""
+                    out_dir: str | None = None) -> DataFrame:
+    """The first-look job: one summary row.  The count per rating value is
+    reported as the table ``<out_dir>/rating_histogram`` (a table rather than
+    driver output, since the number of distinct values is not bounded)."""
+    out_dir = out_dir or new_path(spark, "explore")
     inp = Inputs(spark, tables_dir)
-    if report:
-        for r in stats.rating_histogram(inp.ratings).collect():
-            log.info("rating %s: %s", r["rating"], r["n_ratings"])
+    write_table(stats.rating_histogram(inp.ratings), f"{out_dir}/rating_histogram")
+    log.info("rating histogram stored at %s/rating_histogram", out_dir)
     return stats.explore_summary(inp.ratings, min_ratings)
 
 
