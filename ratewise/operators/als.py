@@ -29,18 +29,23 @@ def run_name(rank: int, reg_param: float) -> str:
     return f"ALS_r{rank}_reg{reg_param}"
 
 
-def als_estimator(rank: int, reg_param: float, max_iter: int = MAX_ITER, seed: int = 42) -> ALS:
+def als_estimator(rank: int, reg_param: float, max_iter: int = MAX_ITER, seed: int = 42,
+                  num_blocks: int = 10) -> ALS:
     return ALS(
         rank=rank, regParam=reg_param, maxIter=max_iter, seed=seed,
         userCol="user_idx", itemCol="item_idx", ratingCol="rating",
         nonnegative=True, implicitPrefs=False, coldStartStrategy="drop",
+        numUserBlocks=num_blocks, numItemBlocks=num_blocks,
     )
 
 
 def fit(train: DataFrame, rank: int = 50, reg_param: float = 0.1, max_iter: int = MAX_ITER,
-        seed: int = 42) -> ALSModel:
-    """Fit on ``(user_idx, item_idx, rating)`` training rows."""
-    return als_estimator(rank, reg_param, max_iter, seed).fit(
+        seed: int = 42, num_blocks: int | None = None) -> ALSModel:
+    """Fit on ``(user_idx, item_idx, rating)`` training rows.  The factor
+    blocks follow the cluster's cores (at least MLlib's default of 10), so
+    each alternating step is spread over the whole cluster."""
+    blocks = num_blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
+    return als_estimator(rank, reg_param, max_iter, seed, blocks).fit(
         train.select("user_idx", "item_idx", F.col("rating").cast("float")))
 
 

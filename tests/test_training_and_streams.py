@@ -192,3 +192,13 @@ def test_serving_stream_answers_each_request_once(spark):
     want = serving.serve(inp.table("requests"), store, model).select(*serving.ANSWER_COLUMNS)
     assert got.count() == got.select("request_id").distinct().count() == table.num_rows
     assert _multiset(got) == _multiset(want)
+
+
+def test_stored_models_predict_the_same(spark):
+    from ratewise.plans import models
+
+    small = data_dir("sf0.001")
+    a = models.als_model_io(spark, small).first()
+    assert a.n_predictions > 0 and a.max_abs_diff == 0.0 and a.n_unmatched == 0
+    n = models.neural_model_io(spark, small).first()
+    assert n.n_predictions > 0 and n.max_abs_diff == 0.0 and n.n_unmatched == 0
