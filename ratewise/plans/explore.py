@@ -7,7 +7,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewise.operators import stats
 from ratewise.plans.inputs import Inputs
