@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import dot
-from ratewise.operators.common import join_sized
 from ratewise.operators.evaluate import rating_errors
 from ratewise.operators.scoring import dot_scorer, top_k_lists
 
@@ -62,10 +61,12 @@ def side(factors: DataFrame, which: str) -> DataFrame:
 
 def predict(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Dot product of the two factor vectors of each pair; pairs whose user
-    or product has no factors are dropped.  Factor frames are ``(idx, vec)``."""
+    or product has no factors are dropped.  Factor frames are ``(idx, vec)``;
+    adaptive execution broadcasts the product factors when they measure
+    small."""
     u = user_factors.select(F.col("idx").alias("user_idx"), F.col("vec").alias("_u"))
     i = item_factors.select(F.col("idx").alias("item_idx"), F.col("vec").alias("_v"))
-    joined = join_sized(pairs.join(u, "user_idx"), i, "item_idx")
+    joined = pairs.join(u, "user_idx").join(i, "item_idx")
     return joined.withColumn("prediction", dot("_u", "_v")).drop("_u", "_v")
 
 

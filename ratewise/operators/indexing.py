@@ -117,7 +117,7 @@ def decode_lists(lists: DataFrame, users: DataFrame, items: DataFrame,
         "user_idx", "user_id", "_pos",
         F.col("_e.item_idx").alias("item_idx"), F.col("_e.rating").cast("double").alias("score"))
     i = items.select(F.col("idx").alias("item_idx"), F.col("id").alias("item_id"))
-    named = join_sized(flat, i, "item_idx", "left")
+    named = flat.join(i, "item_idx", "left")
     entry = F.when(F.col("item_id").isNotNull(), F.struct("_pos", "item_id", "score"))
     grouped = named.groupBy("user_idx", "user_id").agg(F.array_sort(F.collect_list(entry)).alias("_l"))
     return grouped.select(

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import dot
-from ratewise.operators.common import join_sized
 from ratewise.operators.scoring import top_k_lists
 from ratewise.session import ship_package
 
@@ -165,10 +164,12 @@ def init_vectors(dictionary: DataFrame, side: str, dim: int = 64, seed: int = 42
 
 def attach_vectors(pairs: DataFrame, user_vecs: DataFrame, item_vecs: DataFrame,
                    how: str = "inner") -> DataFrame:
-    """Add ``u`` and ``v``, the vectors of each pair's user and product."""
+    """Add ``u`` and ``v``, the vectors of each pair's user and product.
+    Adaptive execution turns the product join into a broadcast at run time
+    when the measured product side is small."""
     u = user_vecs.select(F.col("idx").alias("user_idx"), F.col("vec").alias("u"))
     v = item_vecs.select(F.col("idx").alias("item_idx"), F.col("vec").alias("v"))
-    return join_sized(pairs.join(u, "user_idx", how), v, "item_idx", how)
+    return pairs.join(u, "user_idx", how).join(v, "item_idx", how)
 
 
 def pair_features(with_vectors: DataFrame) -> DataFrame:
