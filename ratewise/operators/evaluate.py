@@ -10,14 +10,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Error terms are summed as decimals with 12 fractional digits: decimal
+# addition is exact, so the sums -- and the reported errors -- do not depend
+# on how the rows are partitioned or in which order partial sums merge.
+# Should a term not fit (an error beyond 1e13), the double sums are used.
+EXACT_SUM = "decimal(38,12)"
+
+
 def rating_errors(pred: DataFrame, rating: str = "rating", prediction: str = "prediction") -> DataFrame:
     """Rows scored, root mean square and mean absolute error (every row
-    weighs the same; null errors when there are no rows)."""
+    weighs the same; null errors when there are no rows).  The same rows give
+    the same values whatever the partitioning."""
     e = F.col(prediction).cast("double") - F.col(rating).cast("double")
-    return pred.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.avg(F.abs(e)).alias("mae"),
+    sq, ab = (e * e).try_cast(EXACT_SUM), F.abs(e).try_cast(EXACT_SUM)
+    s = pred.agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(e).alias("_n"),
+        F.sum(sq).alias("_sq"), F.sum(ab).alias("_abs"),
+        F.count_if(sq.isNull() & e.isNotNull()).alias("_wide"),
+        F.sum(e * e).alias("_sq_d"), F.sum(F.abs(e)).alias("_abs_d"),
+    )
+    exact = F.col("_wide") == 0
+    sq_sum = F.when(exact, F.col("_sq").cast("double")).otherwise(F.col("_sq_d"))
+    abs_sum = F.when(exact, F.col("_abs").cast("double")).otherwise(F.col("_abs_d"))
+    return s.select(
+        "n_rows",
+        F.sqrt(F.try_divide(sq_sum, F.col("_n"))).alias("rmse"),
+        F.try_divide(abs_sum, F.col("_n")).alias("mae"),
     )
 
 
