@@ -39,7 +39,8 @@ def batch_writer(out_dir: str, columns: list[str]):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("_outcome", validation_outcome()).persist()
-        tagged.where(F.col("_outcome") == "valid").select(*columns) \
+        # Rows keep their arrival order within each written file.
+        tagged.where(F.col("_outcome") == "valid").select(*columns).sortWithinPartitions("received_at") \
             .write.mode("overwrite").parquet(f"{out_dir}/ratings/batch_id={batch_id}")
         tagged.where(F.col("_outcome") != "valid").withColumnRenamed("_outcome", "reason") \
             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
