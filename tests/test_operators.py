@@ -299,3 +299,22 @@ def test_external_writer_gets_every_record_in_bounded_batches(spark, tmp_path):
     batches = [_json.load(open(os.path.join(folder, f))) for f in os.listdir(folder)]
     assert all(0 < len(b) <= 400 for b in batches)
     assert sorted(k for b in batches for k in b) == sorted(f"recs:als:u{i}" for i in range(2500))
+
+
+def test_utc_dates_ignore_the_session_time_zone(spark, sf001):
+    from ratewise.plans import serving as serving_plans
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted((str(r.expiry_date), r.kind, r.n_records)
+                     for r in serving_plans.store_expiry_profile(spark, sf001).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        la = sorted((str(r.expiry_date), r.kind, r.n_records)
+                    for r in serving_plans.store_expiry_profile(spark, sf001).collect())
+        # 2021-10-01T00:00:00Z and one millisecond before it.
+        days = [split.cutoff_frame(spark, c).first().cutoff_date for c in (1633046400000, 1633046399999)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == la
+    assert days == ["2021-10-01", "2021-09-30"]
