@@ -15,7 +15,9 @@ import numpy as np
 
 # White space as the tokenizer's word pattern understands it.
 _SPACE = r" \t\n\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# A word also ends before a punctuation mark, which the pattern never joins to it.
+_LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_PIECES = re.compile(f"[{_SPACE}]?[{_LETTER}]++(?=[.,;:!?{_SPACE}])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 _WORD = re.compile(f"[{_SPACE}].*[^{_SPACE}]", re.DOTALL)
 # Counted as white space by some Unicode versions only: such texts are not cut.
 _UNSURE = "\u180e"
@@ -40,7 +42,7 @@ class TokenEncoder:
     250 bytes each; those not met again during a generation are forgotten.
     """
 
-    def __init__(self, path: str, max_pieces: int = 400_000):
+    def __init__(self, path: str, max_pieces: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -68,14 +70,12 @@ class TokenEncoder:
         the bytes that each id stands for."""
         ids = {}
         words = [p for p in pieces if _WORD.fullmatch(p)]
-        for i in range(0, len(words), 300):
-            some = words[i : i + 300]
-            found = np.array(self.tokenizer.encode("".join(some), add_special_tokens=False).ids, dtype="<u4")
-            ends = np.searchsorted(np.cumsum(self.id_bytes[found]), np.cumsum([len(p.encode()) for p in some])) + 1
-            packed, start = found.tobytes(), 0
-            for p, end in zip(some, (ends * BYTES_PER_ID).tolist()):
-                ids[p] = packed[start:end]
-                start = end
+        packed = b"".join(self._encode(["".join(words[i : i + 300]) for i in range(0, len(words), 300)]))
+        if words:
+            id_ends = np.cumsum(self.id_bytes[np.frombuffer(packed, dtype="<u4")])
+            ends = np.searchsorted(id_ends, np.cumsum([len(p.encode()) for p in words])) + 1
+            ends = (ends * BYTES_PER_ID).tolist()
+            ids = {p: packed[a:b] for p, a, b in zip(words, [0, *ends], ends)}
         rest = [p for p in pieces if p not in ids]
         ids.update(zip(rest, self._encode(rest)))
         return ids

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.rows import slices
 from ratewise.llm.tokens import tokenizer_file, worker_encoder
+from ratewise.operators.common import join_sized
 from ratewise.session import new_path, ship_package
 from ratewise.sources.tables import read_input
 
@@ -211,7 +212,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 ], names=["part", "shard", "doc_id", "offset", "n_tokens", "ids"])
 
     docs = shards.mapInArrow(decode, "part int, shard int, doc_id long, offset long, n_tokens long, ids binary")
-    return docs.join(shard_starts(shards), ["part", "shard"]).select(
+    return join_sized(docs, shard_starts(shards), ["part", "shard"], small_rows=shards.count()).select(
         "doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
