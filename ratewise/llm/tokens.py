@@ -82,30 +82,29 @@ class TokenEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
-        out: list[bytes] = []
-        waiting: dict[int, list[str]] = {}
+        out: list[list[bytes | None]] = []
+        gaps: list[tuple[int, int, str]] = []
         known = self.known
         for text in texts:
             if not text:
-                out.append(b"")
+                out.append([])
             elif _UNSURE in text:
-                out += self._encode([text])
+                out.append(self._encode([text]))
             else:
                 pieces = _PIECES.findall(text)
-                try:
-                    out.append(b"".join([known[p] for p in pieces]))
-                except KeyError:
-                    waiting[len(out)] = pieces
-                    out.append(b"")
-        new = set().union(*waiting.values()).difference(known)
+                parts = list(map(known.get, pieces))
+                if None in parts:
+                    gaps += [(len(out), i, pieces[i]) for i, part in enumerate(parts) if part is None]
+                out.append(parts)
+        new = {piece for _, _, piece in gaps}
         ids = {p: self.before[p] for p in new if p in self.before}
         ids |= self._encode_pieces([p for p in new if p not in ids])
-        for i, pieces in waiting.items():
-            out[i] = b"".join([known[p] if p in known else ids[p] for p in pieces])
+        for text, i, piece in gaps:
+            out[text][i] = ids[piece]
         if len(known) + len(ids) > self.max_pieces:
             self.before, self.known = known, {}
         self.known.update((p, x) for p, x in ids.items() if len(p) <= _LONGEST_KEPT)
-        return out
+        return [b"".join(parts) for parts in out]
 
 
 _ENCODERS: dict[str, TokenEncoder] = {}

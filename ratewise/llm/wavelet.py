@@ -47,11 +47,12 @@ class WaveletMatrix:
         zeros, planes, ranks = [], [], []
         for level in reversed(range(bits)):
             bit = (ids >> level & 1).astype(bool)
-            padded = np.zeros(-(-len(ids) // RANK_STEP) * RANK_STEP, dtype=bool)
-            padded[: len(ids)] = bit
-            steps = padded.reshape(-1, RANK_STEP).sum(axis=1)
+            plane = np.packbits(bit)
+            padded = np.zeros(-(-len(ids) // RANK_STEP) * RANK_STEP // 8, dtype=np.uint8)
+            padded[: len(plane)] = plane
+            steps = np.bitwise_count(padded.view(np.uint64)).reshape(-1, RANK_STEP // 64).sum(axis=1, dtype=np.int64)
             ranks.append(np.concatenate([[0], np.cumsum(steps)]).astype("<u4").tobytes())
-            planes.append(np.packbits(bit).tobytes())
+            planes.append(plane.tobytes())
             zeros.append(int(len(ids) - bit.sum()))
             ids = np.concatenate([ids[~bit], ids[bit]])
         return cls(len(ids), zeros, planes, ranks)
