@@ -9,13 +9,15 @@ their full sets.
 
 Documents with equal sets count as one.  In a bucket all others are first
 compared with the document that shares most buckets, which joins large groups by
-few pairs; then only pairs from different groups are left to compare.
+few pairs; then only pairs from different groups are left to compare, and of each
+document's links into another group one is enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -110,36 +112,49 @@ def signatures(docs: DataFrame, words: int = WORDS) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>")
 
 
-def _promising(rows: list, similarity: float) -> list[tuple[int, int]]:
-    """Pairs of different groups in one bucket whose estimate may reach
-    ``similarity``; rows are (doc, label, side, signature)."""
+def _links(rows: list, similarity: float) -> list[tuple[int, int]]:
+    """Links between different groups in one bucket, one for each document and
+    group.  Rows are (band, doc, label, side, signature, bands, shingles), the
+    shingles cut to 32 bits."""
     sides: tuple[list, list] = ([], [])
-    for doc, label, side, signature in rows:
-        for s in (0, 1) if side == 2 else (side,):
-            sides[s].append((doc, label, signature))
+    for row in rows:
+        for s in (0, 1) if row[3] == 2 else (row[3],):
+            sides[s].append(row)
     if not all(sides):
         return []
-    docs, labels, packed = zip(*sides[1])
-    docs, labels = np.array(docs), np.array(labels)
-    packed = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(len(docs), -1)
-    out = []
-    for doc, label, signature in sides[0]:
-        other = np.flatnonzero((labels != label) & ((docs > doc) | (rows[0][2] != 2)))
+    band = rows[0][0]
+    docs, labels = (np.array([row[i] for row in sides[1]]) for i in (1, 2))
+    packed = np.frombuffer(b"".join(row[4] for row in sides[1]), dtype=np.uint8).reshape(len(docs), -1)
+    bands, sets = np.array([row[5] for row in sides[1]]), [np.frombuffer(row[6], dtype="<u4") for row in sides[1]]
+    sizes, out = np.array([len(x) for x in sets]), []
+    for _, doc, label, side, signature, own_bands, own in sides[0]:
+        other = np.flatnonzero((labels != label) & ((docs > doc) | (side != 2)))
+        # Each pair is compared in the first band that it shares.
+        other = other[(bands[other] == np.array(own_bands)).argmax(axis=1) == band]
+        other = other[estimate(np.frombuffer(signature, dtype=np.uint8), packed[other]) >= similarity - MARGIN]
         if len(other):
-            near = estimate(np.frombuffer(signature, dtype=np.uint8), packed[other]) >= similarity - MARGIN
-            out += [(min(doc, d), max(doc, d)) for d in docs[other[near]].tolist()]
+            own, theirs = np.frombuffer(own, dtype="<u4"), np.concatenate([sets[i] for i in other])
+            place = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
+            common = np.add.reduceat(own[place] == theirs, np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
+            # Two shingles of a set may share their 32 bits.
+            near = other[common + 2 >= similarity * (len(own) + sizes[other] - common - 2)]
+            out += [(min(doc, d), max(doc, d)) for d in dict(zip(labels[near].tolist(), docs[near].tolist())).values()]
     return out
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach ``similarity``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-
+def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents whose ids are ``wanted``."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [shingles(t, words).tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
+    texts = join_sized(docs.select("doc_id", "text"), wanted.distinct().checkpoint(), "doc_id")
+    return texts.mapInArrow(gather, "doc_id long, shingles binary").checkpoint()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets reach ``similarity``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             same = []
@@ -149,13 +164,50 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: float)
                 same.append(100 * common >= round(100 * similarity) * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    texts = join_sized(docs.select("doc_id", "text"), wanted, "doc_id")
-    sets = texts.mapInArrow(gather, "doc_id long, shingles binary").checkpoint()
     one = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
     both = one.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("two")), "b")
     return both.select("a", "b", "one", "two").mapInArrow(compare, "a long, b long")
 
 
+def _links_between(members: DataFrame, groups: DataFrame, signed: DataFrame, docs: DataFrame, words: int,
+                   similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between documents of different groups that share a bucket."""
+    grouped = members.select("band", "key", "members", "doc").join(
+        groups.withColumnRenamed("id", "doc"), "doc", "left").withColumn("label", F.coalesce("component", "doc"))
+    mixed = grouped.groupBy("band", "key").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
+    open_rows = grouped.join(mixed.select("band", "key"), ["band", "key"]).select(
+        "band", "key", "members", "doc", "label").checkpoint()
+    sets = _full_sets(docs, open_rows.select(F.col("doc").alias("doc_id")), words)
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [(np.frombuffer(x.as_buffer(), dtype=np.uint64) >> np.uint64(32)).astype("<u4").tobytes()
+                     for x in batch["shingles"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(short, pa.binary())], names=["doc", "shingles"])
+
+    about = signed.select(F.col("doc_id").alias("doc"), "signature", "bands")
+    about = sets.mapInArrow(shorten, "doc long, shingles binary").join(about, "doc")
+    # Large buckets are dealt out in parts, and every two parts meet once.
+    parts = F.ceil(F.col("members") / PART_ROWS).cast("int")
+    dealt = open_rows.withColumn("part", F.pmod(F.xxhash64("doc"), parts).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), parts - 1))).join(about, "doc")
+    low, high = F.least("part", "other"), F.greatest("part", "other")
+    side = F.when(F.col("part") == F.col("other"), 2).when(F.col("part") < F.col("other"), 0).otherwise(1)
+    dealt = dealt.select("key", low.alias("low"), high.alias("high"), "band", "doc", "label", side.alias("side"),
+                         "signature", "bands", "shingles")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by bucket and parts."""
+        rows = (row for batch in batches for part in slices([batch]) for row in zip(*(c.to_pylist() for c in part.columns)))
+        for _, bucket in groupby(rows, lambda row: row[:4]):
+            if found := _links([row[3:] for row in bucket], similarity):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+    bucket = ["key", "low", "high", "band"]
+    links = dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(compare, "a long, b long")
+    return _confirmed(links.distinct().checkpoint(), sets, similarity)
+
+
 def near_duplicates(docs: DataFrame, path: str, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
@@ -179,43 +231,11 @@ def near_duplicates(docs: DataFrame, path: str, words: int = WORDS, similarity:
     centres = members.groupBy("band", "key").agg(F.max_by("doc", F.struct("reach", -F.col("doc"))).alias("centre"))
     stars = members.join(centres, ["band", "key"]).where("doc <> centre").select(
         F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct().checkpoint()
-    links = _confirmed(stars, docs, words, similarity).checkpoint()
-    groups = connected_components(links)
-
-    grouped = members.select("band", "key", "members", "doc").join(
-        groups.withColumnRenamed("id", "doc"), "doc", "left").withColumn("label", F.coalesce("component", "doc"))
-    mixed = grouped.groupBy("band", "key").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
-    open_rows = grouped.join(mixed.select("band", "key"), ["band", "key"]).join(sets.select("doc", "signature"), "doc")
-    # Large buckets are dealt out in parts, and every two parts meet once.
-    parts = F.ceil(F.col("members") / PART_ROWS).cast("int")
-    dealt = open_rows.withColumn("part", F.pmod(F.xxhash64("doc"), parts).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    low, high = F.least("part", "other"), F.greatest("part", "other")
-    side = F.when(F.col("part") == F.col("other"), 2).when(F.col("part") < F.col("other"), 0).otherwise(1)
-    dealt = dealt.select("band", "key", low.alias("low"), high.alias("high"), "doc", "label", side.alias("side"), "signature")
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by bucket and parts."""
-        held, rows = None, []
-        def flush() -> Iterator[pa.RecordBatch]:
-            if found := _promising(rows, similarity):
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
-        for batch in batches:
-            for band, key, low, high, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if (band, key, low, high) != held:
-                    if len(rows) > 1:
-                        yield from flush()
-                    held, rows = (band, key, low, high), []
-                rows.append(row)
-        if len(rows) > 1:
-            yield from flush()
-
-    bucket = ["band", "key", "low", "high"]
-    rest = dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(pair, "a long, b long").distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti").checkpoint()
-    more = _confirmed(rest, docs, words, similarity)
+    ends = stars.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    groups = connected_components(_confirmed(stars, _full_sets(docs, ends, words), similarity))
     contracted = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(contracted.unionByName(more))
+    groups = connected_components(contracted.unionByName(
+        _links_between(members, groups, signed, docs, words, similarity)))
 
     found = signed.select("doc_id", "n_shingles", "set_key").join(sets.select("set_key", "doc"), "set_key", "left").join(
         groups.withColumnRenamed("id", "doc"), "doc", "left")
