@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 OUTCOMES = ["null_user_id", "null_item_id", "null_ts", "null_rating", "rating_out_of_range", "valid"]
 
 # A price is a plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_valid_review(

@@ -12,10 +12,14 @@ ITEMS_TYPE = "array<struct<item_id:string,score:double>>"
 
 def parse_list(value: str | Column = "value") -> Column:
     """Parse a stored list; null unless the text is a well-formed JSON array
-    of objects (truncated or otherwise unreadable text gives null)."""
+    of objects (truncated or otherwise unreadable text gives null, and so
+    does text after the array)."""
     v = F.col(value) if isinstance(value, str) else value
     parsed = F.from_json(v, LIST_SCHEMA)
-    return F.when(F.json_array_length(v).isNotNull(), parsed)
+    # The JSON functions stop at the end of the array; as the first of two
+    # elements, an array followed by more text can't be read.
+    alone = F.json_array_length(F.concat(F.lit("["), v, F.lit(",0]"))) == 2
+    return F.when(F.json_array_length(v).isNotNull() & alone, parsed)
 
 
 def items_from_list(parsed: Column) -> Column:

@@ -39,12 +39,11 @@ def als_estimator(rank: int, reg_param: float, max_iter: int = MAX_ITER, seed: i
 
 
 def fit(train: DataFrame, rank: int = 50, reg_param: float = 0.1, max_iter: int = MAX_ITER,
-        seed: int = 42, num_blocks: int | None = None) -> ALSModel:
-    """Fit on ``(user_idx, item_idx, rating)`` training rows.  The factor
-    blocks follow the cluster's cores (at least MLlib's default of 10), so
-    each alternating step is spread over the whole cluster."""
-    blocks = num_blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
-    return als_estimator(rank, reg_param, max_iter, seed, blocks).fit(
+        seed: int = 42, num_blocks: int = 10) -> ALSModel:
+    """Fit on ``(user_idx, item_idx, rating)`` training rows.  The starting
+    vectors depend on ``num_blocks``, so it never follows the cluster's cores;
+    raise it for large tables, and keep it for equal results."""
+    return als_estimator(rank, reg_param, max_iter, seed, num_blocks).fit(
         train.select("user_idx", "item_idx", F.col("rating").cast("float")))
 
 

@@ -21,7 +21,7 @@ ALS_EXPERIMENT = "beauty/als"
 NEURAL_EXPERIMENT = "beauty/neural"
 
 
-def _splits(inp: Inputs, exact: bool = False) -> tuple[DataFrame, DataFrame]:
+def _splits(inp: Inputs, exact: bool = True) -> tuple[DataFrame, DataFrame]:
     c = inp.cutoff(exact)
     return split.train_rows(inp.indexed, c), split.test_rows(inp.indexed, c)
 

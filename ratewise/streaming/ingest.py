@@ -10,6 +10,7 @@ repeats rows.  There is no event-time cut-off, so late rows are kept.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,5 +70,7 @@ def stored_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The valid rows ingested so far, with the feed's eleven columns."""
     try:
         return spark.read.schema(schemas.REVIEWS).parquet(f"{out_dir}/ratings").select(*schemas.REVIEW_COLUMNS)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schemas.REVIEWS)
