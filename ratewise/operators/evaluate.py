@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.operators.features import UNKNOWN
 
 # Error terms are summed as decimals with 12 fractional digits: decimal
 # addition is exact, so the sums -- and the reported errors -- do not depend
@@ -43,6 +44,12 @@ def relevant_rows(test: DataFrame, threshold: float = 4.0) -> DataFrame:
     return test.where(F.col("rating") >= F.lit(threshold)).select("user_idx", "item_idx")
 
 
+def evaluated_users(train: DataFrame, test: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """The users, once each, with a train row and a relevant test row."""
+    return relevant_rows(test, threshold).select("user_idx").distinct().join(
+        train.select("user_idx"), "user_idx", "left_semi")
+
+
 def relevant_items(test: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Per user, the products of test rows rated at least ``threshold``,
     ascending, repeats kept.  Repeats are counted per (user, product) first,
@@ -110,6 +117,23 @@ def cold_start_coverage(train: DataFrame, test: DataFrame) -> DataFrame:
         F.try_divide(F.col("n_rows") * F.lit(100.0), total).alias("pct"))
 
 
+def item_cold_start_coverage(train: DataFrame, test: DataFrame, products: DataFrame) -> DataFrame:
+    """Per main category, the test rows, and those of products without a train
+    row, which a factor model can't recommend.  The category is that of the
+    product's latest catalogue row (ties: greatest), else ``Unknown``.  Rows are
+    counted per product first, so popular products don't gather in one task."""
+    seen = train.select("item_id").distinct().withColumn("_seen", F.lit(True))
+    latest = products.groupBy("item_id").agg(F.max(F.struct("updated_at", "main_category")).alias("_latest"))
+    items = (test.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+             .join(seen, "item_id", "left").join(latest, "item_id", "left"))
+    cold = F.col("_seen").isNull()
+    counts = items.groupBy(F.coalesce("_latest.main_category", F.lit(UNKNOWN)).alias("main_category")).agg(
+        F.sum("_n").alias("n_test"), F.sum(F.when(cold, F.col("_n")).otherwise(0)).alias("n_cold"),
+        F.count_if(cold).alias("n_cold_items"))
+    return counts.select("main_category", "n_test", "n_cold",
+                         (F.col("n_cold") * F.lit(100.0) / F.col("n_test")).alias("pct_cold"), "n_cold_items")
+
+
 def baseline_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     """Errors of the two trivial predictors on the test rows, the floor a
     trained model must beat: ``global_mean`` (the mean train rating) and

@@ -2,13 +2,14 @@
 
 Scoring every (user, product) pair would make one row per pair: 71 billion
 rows for 630 thousand users and 112 thousand products.  Instead users and
-products are grouped into blocks of vectors; every (user block, product
-block) pair is formed by an equi-join on the pair of block ids; one Arrow task
+products are grouped into blocks of vectors; product blocks are broadcast, one
+range of bounded size at a time, to every user block; one Arrow task
 scores a block pair in memory (a matrix product, or a small network) and
 emits, per user, one row holding that block's ``k`` best products.  With one
 product block that row is the answer; otherwise each user's rows (at most
-``k x number of product blocks`` entries) are merged by one sort.  The order is score descending, then product index
-ascending, so blocks never change the result.
+``k x number of product blocks`` entries) are merged by one sort.  The order is
+score descending, then product index ascending, so blocks never change the
+result.
 """
 
 from __future__ import annotations
@@ -21,157 +22,158 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.session import ship_package
+from ratewise.session import new_path, ship_package
 
 # A scorer maps user vectors (n_u x d) and product vectors (n_i x d) to a
 # score matrix (n_u x n_i), in double.
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-ARRAY_SCHEMA = "user_idx int, items array<int>, scores array<double>"
-
-
 def dot_scorer(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return u @ v.T
 
 
-def _blocks(vectors: DataFrame, block: F.Column, prefix: str) -> DataFrame:
+def _blocks(vectors: DataFrame, block: F.Column, prefix: str, *others: str) -> DataFrame:
     """Group ``(idx, vec)`` rows into blocks: ``(block, <p>_idx array<int>,
-    <p>_flat array<double>)`` with vectors concatenated in idx order."""
+    <p>_flat array<double>)`` with vectors concatenated in idx order, and one
+    array ``<p>_<name>`` for each column named in ``others``."""
     grouped = vectors.groupBy(block.alias("_block")).agg(
         F.array_sort(F.collect_list(F.struct(F.col("idx").cast("int").alias("idx"),
-                                             F.col("vec").cast("array<double>").alias("vec")))).alias("_l"))
+                                             F.col("vec").cast("array<double>").alias("vec"), *others))).alias("_l"))
     return grouped.select(
         "_block",
         F.transform("_l", lambda x: x["idx"]).alias(f"{prefix}_idx"),
         F.flatten(F.transform("_l", lambda x: x["vec"])).alias(f"{prefix}_flat"),
+        *[F.col("_l")[name].alias(f"{prefix}_{name}") for name in others],
     )
 
 
-def top_k_of_block(scores: np.ndarray, item_idx: np.ndarray, k: int):
+def top_k_of_block(scores: np.ndarray, item_idx: np.ndarray, k: int | np.ndarray):
     """Per row of ``scores``, the ``k`` best columns by (score desc, item
     index asc); returns (row, column) index arrays, rows ascending and each
-    row's columns in rank order.
+    row's columns in rank order.  ``k`` may differ by row.
 
     Vectorised: the k-th largest score of every row is found by one
     partition, all columns reaching it (ties included) are kept, and one
     lexicographic sort orders the candidates."""
     n_u, n_i = scores.shape
-    if k <= 0 or n_i == 0 or n_u == 0:
+    most = int(np.max(k, initial=0))
+    if most <= 0 or n_i == 0 or n_u == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    if n_i > k:
-        kth = np.partition(scores, n_i - k, axis=1)[:, n_i - k]
+    if n_i > most:
+        kth = np.partition(scores, n_i - most, axis=1)[:, n_i - most]
         rows, cols = np.nonzero(scores >= kth[:, None])
     else:
         rows, cols = np.nonzero(np.ones(scores.shape, dtype=bool))
     order = np.lexsort((item_idx[cols], -scores[rows, cols], rows))
     rows, cols = rows[order], cols[order]
     starts = np.searchsorted(rows, np.arange(n_u))
-    keep = (np.arange(len(rows)) - starts[rows]) < k
+    keep = (np.arange(len(rows)) - starts[rows]) < np.broadcast_to(k, n_u)[rows]
     return rows[keep], cols[keep]
 
 
-def _score_pairs(scorer: Scorer, k: int, user_chunk: int):
+def _score_pairs(scorer: Scorer, user_chunk: int, named: bool):
+    def values(batch, name, row):
+        return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
+
     def run(batches):
         for batch in batches:
-            u_idx_col = batch.column("u_idx")
-            u_flat_col = batch.column("u_flat")
-            i_idx_col = batch.column("i_idx")
-            i_flat_col = batch.column("i_flat")
             for r in range(batch.num_rows):
-                uidx = np.asarray(u_idx_col[r].values.to_numpy(zero_copy_only=False), dtype=np.int64)
-                iidx = np.asarray(i_idx_col[r].values.to_numpy(zero_copy_only=False), dtype=np.int64)
-                if len(uidx) == 0 or len(iidx) == 0:
-                    continue
-                uf = u_flat_col[r].values.to_numpy(zero_copy_only=False).astype(np.float64)
-                vf = i_flat_col[r].values.to_numpy(zero_copy_only=False).astype(np.float64)
-                U = uf.reshape(len(uidx), -1)
-                V = vf.reshape(len(iidx), -1)
+                uidx = values(batch, "u_idx", r).astype(np.int64)
+                iidx = values(batch, "i_idx", r).astype(np.int64)
+                ks = values(batch, "u_k", r).astype(np.int64)
+                U = values(batch, "u_flat", r).astype(np.float64).reshape(len(uidx), -1)
+                V = values(batch, "i_flat", r).astype(np.float64).reshape(len(iidx), -1)
                 for s0 in range(0, len(uidx), user_chunk):
-                    S = scorer(U[s0:s0 + user_chunk], V)
-                    rr, cc = top_k_of_block(S, iidx, k)
+                    chunk = slice(s0, s0 + user_chunk)
+                    S = scorer(U[chunk], V)
+                    rr, cc = top_k_of_block(S, iidx, ks[chunk])
                     if len(rr) == 0:
                         continue
                     # One row per user: its best products of this block in order.
-                    bounds = np.searchsorted(rr, np.arange(S.shape[0] + 1))
-                    offsets = pa.array(bounds.astype(np.int32))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(uidx[s0:s0 + user_chunk], pa.int32()),
-                         pa.ListArray.from_arrays(offsets, pa.array(iidx[cc], pa.int32())),
-                         pa.ListArray.from_arrays(offsets, pa.array(S[rr, cc], pa.float64()))],
-                        names=["user_idx", "items", "scores"])
+                    offsets = pa.array(np.searchsorted(rr, np.arange(S.shape[0] + 1)).astype(np.int32))
+                    lists = {"items": pa.array(iidx[cc], pa.int32()), "scores": pa.array(S[rr, cc], pa.float64())}
+                    if named:
+                        lists["ids"] = batch.column("i_id")[r].values.take(pa.array(cc))
+                    yield pa.RecordBatch.from_pydict(
+                        {"user_idx": pa.array(uidx[chunk], pa.int32()), "k": pa.array(ks[chunk], pa.int32())}
+                        | {name: pa.ListArray.from_arrays(offsets, v) for name, v in lists.items()})
     return run
 
 
-# Product blocks are broadcast when the whole product side, as doubles, is at
-# most this many bytes; beyond it the block pairs are formed by a shuffle.
+# Product vectors are broadcast in ranges of at most this many bytes, as doubles.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def top_k_arrays(users: DataFrame, items: DataFrame, k: int, scorer: Scorer = dot_scorer,
                  user_block_rows: int = 4096, item_block_rows: int = 16384,
                  user_chunk: int = 64) -> DataFrame:
-    """Each user's ``k`` best products as two aligned arrays in rank order:
+    """Each user's ``k`` best products as aligned arrays in rank order:
     ``(user_idx, items array<int>, scores array<double>)``.  ``users`` and
-    ``items`` are ``(idx, vec)`` frames; their counts size the blocks."""
+    ``items`` are ``(idx, vec)`` frames; their counts size the blocks.  A column
+    ``k`` of ``users`` gives each user a length of their own, and a column ``id``
+    of ``items`` adds the aligned array ``ids``, so that lists needn't be joined
+    to the products again."""
     spark = users.sparkSession
     ship_package(spark)
+    named = "id" in items.columns
+    lists = ["items", "scores"] + ["ids"] * named
+    schema = "user_idx int, k int, items array<int>, scores array<double>" + ", ids array<string>" * named
+    if "k" not in users.columns:
+        users = users.withColumn("k", F.lit(k))
+    users = users.where(F.col("k") > 0).withColumn("k", F.col("k").cast("int"))
     n_users = users.count()
     item_stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
     n_items, dim = item_stats["n"], item_stats["d"] or 0
-    if n_users == 0 or n_items == 0 or k <= 0:
-        return spark.createDataFrame([], ARRAY_SCHEMA)
+    if n_users == 0 or n_items == 0:
+        return spark.createDataFrame([], schema).drop("k")
     # At least two user blocks per core (of at least 64 users), so that the
     # scoring spreads over the cluster even when few users are scored.
     cores = spark.sparkContext.defaultParallelism
     n_ub = max(1, math.ceil(n_users / user_block_rows), min(2 * cores, math.ceil(n_users / 64)))
     n_ib = max(1, math.ceil(n_items / item_block_rows))
-    ub = _blocks(users, F.pmod(F.xxhash64("idx"), F.lit(n_ub)), "u").withColumnRenamed("_block", "_ublock")
-    ib = _blocks(items, F.pmod(F.col("idx"), F.lit(n_ib)), "i").withColumnRenamed("_block", "_iblock")
-    with_ids = ub.withColumn("_iblock", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))))
-    tasks = max(1, min(n_ub * n_ib, 4 * spark.sparkContext.defaultParallelism))
-    if n_items * dim * 8 <= BROADCAST_MAX_BYTES:
-        # The whole product side is small (checked above): every user block
-        # meets every product block without moving the product blocks again.
-        pairs = with_ids.repartition(tasks, "_ublock", "_iblock").join(F.broadcast(ib), "_iblock")
+    n_ranges = min(n_ib, math.ceil(n_items * dim * 8 / BROADCAST_MAX_BYTES) or 1)
+    ub = _blocks(users, F.pmod(F.xxhash64("idx"), F.lit(n_ub)), "u", "k").withColumnRenamed("_block", "_ublock")
+    item_block = F.pmod(F.col("idx"), F.lit(n_ib))
+
+    def best_of(number: int) -> DataFrame:
+        """Every user block meets the product blocks of one range."""
+        blocks = list(range(number, n_ib, n_ranges))
+        ib = _blocks(items.where(F.pmod(item_block, F.lit(n_ranges)) == number), item_block, "i", *["id"] * named)
+        wanted = ub.withColumn("_iblock", F.explode(F.array(*[F.lit(b) for b in blocks])))
+        pairs = (wanted.repartition(max(1, min(n_ub * len(blocks), 4 * cores)), "_ublock", "_iblock")
+                 .join(F.broadcast(ib.withColumnRenamed("_block", "_iblock")), "_iblock"))
+        return pairs.drop("_ublock", "_iblock").mapInArrow(_score_pairs(scorer, user_chunk, named), schema)
+
+    if n_ranges == 1:
+        per_block = best_of(0)
     else:
-        # Every (user block, product block) pair meets once: each side lists
-        # the block ids of the other side and the two are equi-joined on the
-        # pair; user-specified partitioning keeps the heavy scoring spread.
-        pairs = (with_ids.repartition(tasks, "_ublock", "_iblock")
-                 .join(ib.withColumn("_ublock", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))))
-                       .repartition(tasks, "_ublock", "_iblock"), ["_ublock", "_iblock"]))
-    per_block = pairs.select("u_idx", "u_flat", "i_idx", "i_flat").mapInArrow(
-        _score_pairs(scorer, k, user_chunk), ARRAY_SCHEMA)
+        # One range after the other, so that only one is in memory at a time.
+        folder = new_path(spark, "best-products")
+        for number in range(n_ranges):
+            best_of(number).write.parquet(f"{folder}/range={number}")
+        per_block = spark.read.schema(schema).parquet(folder).drop("range")
     if n_ib == 1:
-        return per_block
+        return per_block.drop("k")
     # Merge a user's per-block lists: at most k x (product blocks) entries.
     merged = per_block.groupBy("user_idx").agg(
-        F.flatten(F.collect_list(F.arrays_zip(F.col("scores").alias("s"), F.col("items").alias("i"))))
-        .alias("_c"))
+        F.max("k").alias("k"), F.flatten(F.collect_list(F.arrays_zip(*lists))).alias("_c"))
     ranked = merged.select("user_idx", F.slice(F.array_sort(
-        "_c", lambda a, b: F.when(a["s"] > b["s"], -1).when(a["s"] < b["s"], 1)
-        .when(a["i"] < b["i"], -1).when(a["i"] > b["i"], 1).otherwise(0)), 1, k).alias("_c"))
-    return ranked.select("user_idx", F.transform("_c", lambda e: e["i"]).alias("items"),
-                         F.transform("_c", lambda e: e["s"]).alias("scores"))
-
-
-def top_k_candidates(users: DataFrame, items: DataFrame, k: int, scorer: Scorer = dot_scorer,
-                     **block_args) -> DataFrame:
-    """Each user's ``k`` best products as rows: ``(user_idx, item_idx,
-    score, rank)`` with rank from 1."""
-    arrays = top_k_arrays(users, items, k, scorer, **block_args)
-    flat = arrays.select("user_idx", F.posexplode(F.arrays_zip("items", "scores")).alias("_p", "_e"))
-    return flat.select("user_idx", F.col("_e.items").alias("item_idx"), F.col("_e.scores").alias("score"),
-                       (F.col("_p") + 1).cast("int").alias("rank"))
+        "_c", lambda a, b: F.when(a["scores"] > b["scores"], -1).when(a["scores"] < b["scores"], 1)
+        .when(a["items"] < b["items"], -1).when(a["items"] > b["items"], 1).otherwise(0)), F.lit(1), F.col("k"))
+        .alias("_c"))
+    return ranked.select("user_idx", *[F.col("_c")[name].alias(name) for name in lists])
 
 
 def top_k_lists(users: DataFrame, items: DataFrame, k: int, scorer: Scorer = dot_scorer,
                 score_type: str = "double", **block_args) -> DataFrame:
     """Each user's ranked list: ``(user_idx, recommendations
-    array<struct<item_idx:int, rating:score_type>>)`` in rank order."""
+    array<struct<item_idx:int, rating:score_type>>)`` in rank order; the entries
+    also hold ``item_id`` when ``items`` has a column ``id``."""
     arrays = top_k_arrays(users, items, k, scorer, **block_args)
-    return arrays.select(
-        "user_idx",
-        F.transform(F.arrays_zip("items", "scores"),
-                    lambda e: F.struct(e["items"].alias("item_idx"),
-                                       e["scores"].cast(score_type).alias("rating"))).alias("recommendations"))
+
+    def entry(e):
+        named = [e["ids"].alias("item_id")] if "ids" in arrays.columns else []
+        return F.struct(e["items"].alias("item_idx"), e["scores"].cast(score_type).alias("rating"), *named)
+
+    zipped = F.arrays_zip(*[c for c in arrays.columns if c != "user_idx"])
+    return arrays.select("user_idx", F.transform(zipped, entry).alias("recommendations"))

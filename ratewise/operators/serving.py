@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from ratewise.functions.columns import live_at, round4
 from ratewise.functions.lists import ITEMS_TYPE, empty_items, items_from_list, parse_list
 from ratewise.operators import neural
-from ratewise.operators.common import merge_one_row
-from ratewise.operators.scoring import top_k_candidates
+from ratewise.operators.common import join_sized, merge_one_row
+from ratewise.operators.scoring import top_k_arrays
+from ratewise.session import shared_dir
 from ratewise.sources.store import COLD_START_KEY, lookup_records
 
 DEFAULT_K = 10
@@ -52,24 +53,16 @@ def known_users(requests: DataFrame, user_ids: DataFrame) -> DataFrame:
     return joined.select("request_id", "user_id", F.coalesce("_known", F.lit(False)).alias("known"))
 
 
-def neural_lists(model: NeuralModel, user_idx: DataFrame, k: int, round_scores: bool = True) -> DataFrame:
-    """Top-``k`` lists for the users in ``user_idx`` (a frame with a
-    ``user_idx`` column): ``(user_idx, items array<struct<item_id, score>>)``,
-    ranked by score descending then product index, scores rounded to 4
-    decimals after ranking."""
-    users = user_idx.select("user_idx").distinct()
-    uvec = model.user_vecs.join(users.withColumnRenamed("user_idx", "idx"), "idx", "left_semi")
-    top = top_k_candidates(uvec, model.item_vecs, k, neural.HeadScorer(model.head),
-                           user_chunk=16)
-    names = model.items.select(F.col("idx").alias("item_idx"), F.col("id").alias("item_id"))
-    named = top.join(names, "item_idx")
-    score = round4("score") if round_scores else F.col("score")
-    grouped = named.groupBy("user_idx").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "item_id", score.alias("score")))).alias("_l"))
-    return grouped.select(
-        "user_idx",
-        F.transform("_l", lambda x: F.struct(x["item_id"].alias("item_id"), x["score"].alias("score")))
-        .alias("items"))
+def neural_lists(model: NeuralModel, asking: DataFrame) -> DataFrame:
+    """Each asking user's ``k`` best products, from ``(user_idx, k)``:
+    ``(user_idx, items array<struct<item_id, score>>)``, ranked by score
+    descending then product index, scores rounded to 4 decimals after ranking."""
+    users = model.user_vecs.join(asking.select(F.col("user_idx").alias("idx"), "k"), "idx")
+    items = model.item_vecs.join(model.items.select("idx", "id"), "idx")
+    top = top_k_arrays(users, items, DEFAULT_K, neural.HeadScorer(model.head), user_chunk=16)
+    return top.select("user_idx", F.transform(
+        F.arrays_zip("ids", "scores"),
+        lambda e: F.struct(e["ids"].alias("item_id"), round4(e["scores"]).alias("score"))).alias("items"))
 
 
 def neural_recommend(requests: DataFrame, model: NeuralModel, k: int = DEFAULT_K) -> DataFrame:
@@ -77,7 +70,7 @@ def neural_recommend(requests: DataFrame, model: NeuralModel, k: int = DEFAULT_K
     model (exact id match): ``(user_id, items)``."""
     u = model.users.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
     asking = requests.select("user_id").where(F.col("user_id").isNotNull()).distinct().join(u, "user_id")
-    lists = neural_lists(model, asking, k)
+    lists = neural_lists(model, asking.withColumn("k", F.lit(k)))
     return asking.join(lists, "user_idx").select("user_id", "items")
 
 
@@ -107,22 +100,20 @@ def serve(requests: DataFrame, store: DataFrame, model: NeuralModel | None = Non
     rejected = req.where(F.col("_k") < 0)
     valid = req.where(F.col("_k") >= 0)
 
-    looked = lookup_records(valid, store)
-    als = _answer(looked.where("hit"), "als", F.slice("items", 1, F.col("_k")), keep)
+    # Every tier reads the lookup, so it is stored once.
+    shared_dir(requests.sparkSession)
+    looked = lookup_records(valid, store).withColumn("items", F.slice("items", F.lit(1), F.col("_k"))).checkpoint()
+    als = _answer(looked.where("hit"), "als", F.col("items"), keep)
     misses = looked.where(~F.col("hit")).drop("hit", "items")
 
     answers = [als]
     if model is not None:
         u = model.users.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
         known = misses.join(u, "user_id")
-        max_k = known.agg(F.max("_k")).first()[0]
-        if max_k is not None and max_k > 0:
-            lists = neural_lists(model, known, int(max_k))
-            with_lists = known.join(lists, "user_idx", "left")
-            items = F.slice(F.coalesce("items", empty_items()), 1, F.col("_k"))
-        else:
-            with_lists = known
-            items = empty_items()
+        # As many products as the user's longest request wants, and no other's.
+        lists = neural_lists(model, known.groupBy("user_idx").agg(F.max("_k").alias("k")))
+        with_lists = known.join(lists, "user_idx", "left")
+        items = F.slice(F.coalesce("items", empty_items()), F.lit(1), F.col("_k"))
         answers.append(_answer(with_lists, "neural", items, keep))
         misses = misses.join(u.select("user_id"), "user_id", "left_anti")
 
@@ -224,3 +215,26 @@ def store_expiry_profile(store: DataFrame, as_of: Column) -> DataFrame:
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("expires_at") / F.lit(86_400_000_000)).cast("int"))
     return live.groupBy(utc_day.alias("expiry_date"), kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("n_records"))
+
+
+def audit_lists(store: DataFrame, products: DataFrame) -> DataFrame:
+    """Per stored record: whether its list is ``readable``, its length
+    ``n_items``, its entries that ``products`` lacks (``n_unlisted``) and its
+    entries beyond the first of each product (``n_repeated``); the counts of
+    unreadable records are null.
+
+    Only products missing from the catalogue are joined back to the lists, so
+    popular products that it has never gather in one task.
+    """
+    parsed = store.select("key", parse_list("value")["asin"].alias("_ids"))
+    entries = parsed.select("key", F.explode("_ids").alias("item_id")).where(F.col("item_id").isNotNull())
+    missing = entries.select("item_id").distinct().join(products.select("item_id"), "item_id", "left_anti")
+    unlisted = join_sized(entries, missing, "item_id", "inner").groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.size("_ids")
+    nameless = n - F.size(F.array_compact("_ids"))
+    readable = F.col("_ids").isNotNull()
+    return parsed.join(unlisted, "key", "left").select(
+        "key", readable.alias("readable"),
+        F.when(readable, n).cast("int").alias("n_items"),
+        F.when(readable, F.coalesce("_n", F.lit(0)) + nameless).cast("int").alias("n_unlisted"),
+        F.when(readable, n - F.size(F.array_distinct("_ids"))).cast("int").alias("n_repeated"))

@@ -47,8 +47,7 @@ def log_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     parameters."""
     out_dir = out_dir or new_path(spark, "runlog")
     runs, metrics = _log(spark, tables_dir)
-    runs.write.mode("overwrite").parquet(f"{out_dir}/runs")
-    metrics.write.mode("overwrite").parquet(f"{out_dir}/run_metrics")
+    runlog.start_log(out_dir, runs, metrics)
 
     inp = Inputs(spark, tables_dir)
     c = inp.approx_cutoff
@@ -57,9 +56,9 @@ def log_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     m = evaluate.rating_errors(test.join(means, "item_id")).first()
     values = [("rmse", 0, m["rmse"]), ("mae", 0, m["mae"]), ("n_predictions", 0, m["n_rows"])]
     run_id = runlog.log_run(
-        spark, f"{out_dir}/runs", f"{out_dir}/run_metrics", experiment, "item_mean",
-        {"cutoff": c, "predictor": "item_mean"}, [(k, s, float(v)) for k, s, v in values if v is not None])
-    new_runs, new_metrics = runlog.read_log(spark, f"{out_dir}/runs", f"{out_dir}/run_metrics")
+        spark, out_dir, experiment, "item_mean",
+        {"cutoff": c, "predictor": "item_mean"}, [(k, s, float(v)) for k, s, v in values if v is not None], job=out_dir)
+    new_runs, new_metrics = runlog.read_log(spark, out_dir)
     return (new_metrics.where(F.col("run_id") == F.lit(run_id))
             .join(new_runs.select("run_id", "experiment", "run_name", "params"), "run_id")
             .select("run_id", "experiment", "run_name", "params", "metric", "step", "value"))

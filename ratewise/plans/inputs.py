@@ -27,7 +27,7 @@ def as_of_column(as_of: dt.datetime | str | None = None) -> Column:
     """A timestamp literal for ``as_of`` (UTC)."""
     when = as_of or DEFAULT_AS_OF
     if isinstance(when, str):
-        return F.to_timestamp(F.lit(when))
+        when = dt.datetime.fromisoformat(when)
     if when.tzinfo is None:
         when = when.replace(tzinfo=dt.timezone.utc)
     return F.lit(when).cast("timestamp")

@@ -41,6 +41,14 @@ def cold_start_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.cold_start_coverage(split.train_rows(inp.ratings, c), split.test_rows(inp.ratings, c))
 
 
+def item_cold_start_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per main category, the test ratings of products without a train rating."""
+    inp = Inputs(spark, tables_dir)
+    c = inp.exact_cutoff
+    return evaluate.item_cold_start_coverage(split.train_rows(inp.ratings, c), split.test_rows(inp.ratings, c),
+                                             inp.products)
+
+
 def baseline_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors of the global-mean and product-mean predictors on the test
     slice (exact cutoff)."""
@@ -64,7 +72,7 @@ def als_fit(spark: SparkSession, tables_dir: str, rank: int = 50, reg_param: flo
 
 
 def _grid(spark: SparkSession, train: DataFrame, test: DataFrame, seed: int, log_dir: str,
-          model_dir: str | None):
+          model_dir: str | None, job: str):
     train = train.select("user_idx", "item_idx", "rating").persist()
     test = test.select("user_idx", "item_idx", "rating").persist()
 
@@ -72,9 +80,9 @@ def _grid(spark: SparkSession, train: DataFrame, test: DataFrame, seed: int, log
         name = als.run_name(rank, reg)
         if model_dir:
             model.write().overwrite().save(f"{model_dir}/{name}")
-        runlog.log_run(spark, f"{log_dir}/runs", f"{log_dir}/run_metrics", ALS_EXPERIMENT, name,
+        runlog.log_run(spark, log_dir, ALS_EXPERIMENT, name,
                        {"rank": rank, "regParam": reg, "maxIter": als.MAX_ITER},
-                       [(k, 0, float(m[k])) for k in ("rmse", "mae") if m[k] is not None])
+                       [(k, 0, float(m[k])) for k in ("rmse", "mae") if m[k] is not None], job=job)
 
     result = als.grid_search(train, test, als.GRID, als.MAX_ITER, seed, on_run)
     return train, test, result
@@ -85,7 +93,7 @@ def als_grid_search(spark: SparkSession, tables_dir: str, seed: int = 42, out_di
     setting is logged as a run."""
     out_dir = out_dir or new_path(spark, "als-grid")
     train, test = _splits(Inputs(spark, tables_dir))
-    train, test, result = _grid(spark, train, test, seed, f"{out_dir}/runlog", None)
+    train, test, result = _grid(spark, train, test, seed, f"{out_dir}/runlog", None, out_dir)
     out = result.results.drop("run_name")
     write_table(out, f"{out_dir}/results")
     train.unpersist()
@@ -97,20 +105,22 @@ def train_als(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str
               k_eval: int = 10, k_store: int = 100) -> DataFrame:
     """The factorisation job over a folder of tables; see ``train_als_on``."""
     out_dir = out_dir or new_path(spark, "train-als")
-    train, test = _splits(Inputs(spark, tables_dir))
-    return train_als_on(spark, train, test, out_dir, seed, k_eval, k_store)
+    inp = Inputs(spark, tables_dir)
+    train, test = _splits(inp)
+    return train_als_on(spark, train, test, inp.items, out_dir, f"{out_dir}/runlog", seed, k_eval, k_store)
 
 
-def train_als_on(spark: SparkSession, train: DataFrame, test: DataFrame, out_dir: str, seed: int = 42,
-                 k_eval: int = 10, k_store: int = 100) -> DataFrame:
-    """The factorisation job.  Below ``out_dir``: ``runlog`` (one run per
-    setting), ``models/<run name>`` and ``models/best``, ``ranking`` (mean
-    precision and recall at ``k_eval`` of the best model) and ``lists`` (top
-    ``k_store`` products of every train user).  Returns one row per setting."""
-    train, test, result = _grid(spark, train, test, seed, f"{out_dir}/runlog", f"{out_dir}/models")
+def train_als_on(spark: SparkSession, train: DataFrame, test: DataFrame, items: DataFrame, out_dir: str,
+                 log_dir: str, seed: int = 42, k_eval: int = 10, k_store: int = 100) -> DataFrame:
+    """The factorisation job.  Logs one run per setting to ``log_dir`` and
+    stores below ``out_dir``: ``models/<run name>`` and ``models/best``,
+    ``ranking`` (mean precision and recall at ``k_eval`` of the best model) and
+    ``lists`` (top ``k_store`` products of every train user, with their ids from
+    the dictionary ``items``).  Returns one row per setting."""
+    train, test, result = _grid(spark, train, test, seed, log_dir, f"{out_dir}/models", out_dir)
     result.best_model.write().overwrite().save(f"{out_dir}/models/best")
     f = als.factor_tables(result.best_model)
-    uf, itf = als.side(f, "user"), als.side(f, "item")
+    uf, itf = als.side(f, "user"), als.side(f, "item").join(items.select("idx", "id"), "idx")
     # One scoring pass: the stored lists hold k_store entries, and their
     # first k_eval entries are the lists the ranking metrics need.
     write_table(als.recommend(uf, itf, max(k_store, k_eval)), f"{out_dir}/lists")
@@ -125,29 +135,30 @@ def train_als_on(spark: SparkSession, train: DataFrame, test: DataFrame, out_dir
     return read_table(spark, f"{out_dir}/results")
 
 
-def als_model_io(spark: SparkSession, tables_dir: str, rank: int = 10, reg_param: float = 0.01,
-                 seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """Fit, save, reload and score the test rows with both models: one row
-    with the rows scored and the largest difference (0.0 when unchanged)."""
+def als_model_io(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Fit each setting, save and reload it, and score the test rows with both
+    models: per setting one row with the rows scored and the largest difference
+    (0.0 when unchanged)."""
     out_dir = out_dir or new_path(spark, "als-io")
     train, test = _splits(Inputs(spark, tables_dir))
-    model = als.fit(train, rank, reg_param, als.MAX_ITER, seed)
-    model.write().overwrite().save(f"{out_dir}/model")
-    loaded = ALSModel.load(f"{out_dir}/model")
-    pairs = test.select("user_idx", "item_idx", "rating", F.monotonically_increasing_id().alias("_row"))
-    pairs = pairs.persist()
-    before = model.transform(pairs).select("_row", F.col("prediction").alias("_a"))
-    after = loaded.transform(pairs).select("_row", F.col("prediction").alias("_b"))
-    cmp = before.join(after, "_row", "full")
-    out = cmp.agg(
-        F.lit(als.run_name(rank, reg_param)).alias("run_name"),
-        F.count(F.lit(1)).alias("n_predictions"),
-        F.coalesce(F.max(F.abs(F.col("_a") - F.col("_b"))), F.lit(0.0)).cast("double").alias("max_abs_diff"),
-        F.count_if(F.col("_a").isNull() | F.col("_b").isNull()).alias("n_unmatched"),
-    )
-    write_table(out, f"{out_dir}/check")
-    pairs.unpersist()
-    return read_table(spark, f"{out_dir}/check")
+    write_table(train.select("user_idx", "item_idx", "rating"), f"{out_dir}/train")
+    write_table(test.select("user_idx", "item_idx", "rating", F.monotonically_increasing_id().alias("_row")),
+                f"{out_dir}/test")
+    train, test = read_table(spark, f"{out_dir}/train"), read_table(spark, f"{out_dir}/test")
+    for rank, reg_param in als.GRID:
+        name = als.run_name(rank, reg_param)
+        model = als.fit(train, rank, reg_param, als.MAX_ITER, seed)
+        model.write().overwrite().save(f"{out_dir}/models/{name}")
+        before = model.transform(test).select("_row", F.col("prediction").alias("_a"))
+        after = ALSModel.load(f"{out_dir}/models/{name}").transform(test) \
+            .select("_row", F.col("prediction").alias("_b"))
+        write_table(before.join(after, "_row", "full").agg(
+            F.lit(name).alias("run_name"),
+            F.count(F.lit(1)).alias("n_predictions"),
+            F.coalesce(F.max(F.abs(F.col("_a") - F.col("_b"))), F.lit(0.0)).cast("double").alias("max_abs_diff"),
+            F.count_if(F.col("_a").isNull() | F.col("_b").isNull()).alias("n_unmatched"),
+        ), f"{out_dir}/check/setting={name}")
+    return read_table(spark, f"{out_dir}/check").drop("setting")
 
 
 # ------------------------------------------------------------ neural model
@@ -183,20 +194,21 @@ def neural_epoch_metrics(spark: SparkSession, tables_dir: str, seed: int = 42, e
     out_dir = out_dir or new_path(spark, "neural-epochs")
     cfg = neural_train.TrainConfig(seed=seed, epochs=epochs)
     _, res = _neural_fit(spark, tables_dir, cfg, out_dir)
-    _log_neural(spark, f"{out_dir}/runlog", cfg, res.epochs)
+    _log_neural(spark, f"{out_dir}/runlog", cfg, res.epochs, out_dir)
     return res.epochs
 
 
-def _log_neural(spark: SparkSession, log_dir: str, cfg: neural_train.TrainConfig, epochs: DataFrame) -> str:
+def _log_neural(spark: SparkSession, log_dir: str, cfg: neural_train.TrainConfig, epochs: DataFrame,
+                job: str) -> str:
     values = []
     for r in epochs.collect():
         for k in ("train_rmse", "val_rmse", "val_mae"):
             if r[k] is not None:
                 values.append((k, int(r["epoch"]), float(r[k])))
     return runlog.log_run(
-        spark, f"{log_dir}/runs", f"{log_dir}/run_metrics", NEURAL_EXPERIMENT, f"neural_d{cfg.dim}",
+        spark, log_dir, NEURAL_EXPERIMENT, f"neural_d{cfg.dim}",
         {"embedding_dim": cfg.dim, "epochs": cfg.epochs, "batch_size": cfg.batch_size, "lr": cfg.lr,
-         "seed": cfg.seed}, values)
+         "seed": cfg.seed}, values, job=job)
 
 
 def train_neural(spark: SparkSession, tables_dir: str, seed: int = 42, epochs: int = 10,
@@ -207,8 +219,7 @@ def train_neural(spark: SparkSession, tables_dir: str, seed: int = 42, epochs: i
     inp = Inputs(spark, tables_dir)
     train, test = _splits(inp)
     log_dir = f"{out_dir}/runlog"
-    inp.table("runs").write.mode("overwrite").parquet(f"{log_dir}/runs")
-    inp.table("run_metrics").write.mode("overwrite").parquet(f"{log_dir}/run_metrics")
+    runlog.start_log(log_dir, inp.table("runs"), inp.table("run_metrics"))
     cfg = neural_train.TrainConfig(seed=seed, epochs=epochs)
     return train_neural_on(spark, train, test, inp.users, inp.items, out_dir, log_dir, cfg)
 
@@ -217,12 +228,13 @@ def train_neural_on(spark: SparkSession, train: DataFrame, test: DataFrame, user
                     out_dir: str, log_dir: str, cfg: neural_train.TrainConfig) -> DataFrame:
     """The neural job: train (resuming from ``out_dir/state``), log the run
     with per-epoch metrics to ``log_dir``, store the last epoch's model in
-    ``out_dir/model`` and the comparison with the best factorisation run in
-    ``out_dir/comparison``.  Returns one row per epoch."""
+    ``out_dir/model`` and the comparison of this run with the best factorisation
+    run in ``out_dir/comparison``.  Returns one row per epoch."""
     res = neural_train.fit(train, test, users, items, f"{out_dir}/state", cfg)
     neural.save_model(spark, res.vectors, res.head, f"{out_dir}/model")
-    _log_neural(spark, log_dir, cfg, res.epochs)
-    runs, metrics = runlog.read_log(spark, f"{log_dir}/runs", f"{log_dir}/run_metrics")
+    run_id = _log_neural(spark, log_dir, cfg, res.epochs, out_dir)
+    runs, metrics = runlog.read_log(spark, log_dir)
+    runs = runs.where((F.col("experiment") == ALS_EXPERIMENT) | (F.col("run_id") == run_id))
     write_table(experiments.compare_models(runs, metrics, ALS_EXPERIMENT, NEURAL_EXPERIMENT), f"{out_dir}/comparison")
     for r in read_table(spark, f"{out_dir}/comparison").collect():
         log.info("%s run %s rmse %s winner %s gain %s%%", r["model"], r["run_id"], r["rmse"], r["is_winner"],
@@ -230,9 +242,9 @@ def train_neural_on(spark: SparkSession, train: DataFrame, test: DataFrame, user
     return res.epochs.select("epoch", "train_rmse", "val_rmse", "val_mae")
 
 
-def neural_model_io(spark: SparkSession, tables_dir: str, seed: int = 42, epochs: int = 1,
+def neural_model_io(spark: SparkSession, tables_dir: str, seed: int = 42, epochs: int = 10,
                     out_dir: str | None = None) -> DataFrame:
-    """Train briefly, store vectors and head as tables, reload them and score
+    """Train, store vectors and head as tables, reload them and score
     every test row with both: one row with the rows scored and the largest
     difference (0.0 when unchanged)."""
     out_dir = out_dir or new_path(spark, "neural-io")

@@ -83,12 +83,55 @@ def ingest_reviews(
     Returns the kept and quarantined row counts.
     """
     raw = spark.read.schema(schemas.REVIEWS).format(source_format).load(source_path)
-    tagged = raw.withColumn("_outcome", validation_outcome())
+    return _store_ratings(raw.withColumn("_outcome", validation_outcome()), schemas.REVIEW_COLUMNS, ratings_path,
+                          quarantine_path, fmt)
+
+
+# Names and types of a line's fields, and the column each becomes.
+LINE_FIELDS = {
+    "user_id": ("user_id", "string"), "parent_asin": ("item_id", "string"), "asin": ("variant_id", "string"),
+    "rating": ("rating", "double"), "timestamp": ("ts", "bigint"), "title": ("title", "string"),
+    "text": ("text", "string"), "helpful_vote": ("helpful_vote", "bigint"),
+    "verified_purchase": ("verified_purchase", "boolean"), "images": ("images", "array<string>"),
+    "received_at": ("received_at", "string"),
+}
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``lines(value)``, one JSON object each, as review columns with the raw
+    ``value`` and an ``_outcome``: ``broken`` when the line isn't exactly one
+    object with values of the declared types, else the validation outcome."""
+    schema = ", ".join(f"`{name}` {kind}" for name, (_, kind) in LINE_FIELDS.items()) + ", _broken string"
+    # Read as the first of two array elements, a line with more text after its object fails.
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit(",0]"))) == 2
+    parsed = lines.select("value", F.from_json("value", schema, {"columnNameOfCorruptRecord": "_broken"}).alias("_r"),
+                          whole.alias("_whole"))
+    received = F.col("_r.received_at").try_cast("timestamp")
+    named = parsed.select(
+        "value", *[F.col(f"_r.{name}").alias(column) for name, (column, _) in LINE_FIELDS.items() if name != "received_at"],
+        received.alias("received_at"),
+        (F.coalesce("_whole", F.lit(False)) & F.col("_r").isNotNull() & F.col("_r._broken").isNull()
+         & (received.isNotNull() | F.col("_r.received_at").isNull())).alias("_readable"))
+    return named.select("*", F.when(F.col("_readable"), validation_outcome()).otherwise("broken").alias("_outcome")) \
+        .drop("_readable")
+
+
+def ingest_review_lines(spark: SparkSession, source_path: str, ratings_path: str, quarantine_path: str,
+                        fmt: str = "parquet") -> dict:
+    """Load a review feed of JSON Lines as ``ingest_reviews`` does.  The
+    quarantine holds the raw line as ``value`` and the ``reason``."""
+    lines = spark.read.option("lineSep", "\n").text(source_path)
+    return _store_ratings(parse_lines(lines), ["value"], ratings_path, quarantine_path, fmt)
+
+
+def _store_ratings(tagged: DataFrame, rejected_columns: list[str], ratings_path: str, quarantine_path: str,
+                   fmt: str) -> dict:
+    spark = tagged.sparkSession
     write_table(
         tagged.where(F.col("_outcome") == "valid").select(*schemas.REVIEW_COLUMNS), ratings_path, fmt
     )
     write_table(
-        tagged.where(F.col("_outcome") != "valid").withColumnRenamed("_outcome", "reason"),
+        tagged.where(F.col("_outcome") != "valid").select(*rejected_columns, F.col("_outcome").alias("reason")),
         quarantine_path,
         fmt,
     )

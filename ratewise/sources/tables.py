@@ -27,12 +27,6 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(input_path(tables_dir, name))
 
 
-def scan_jsonl(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a JSON Lines feed, with a declared schema when one is given."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.json(path)
-
-
 def write_table(
     df: DataFrame,
     path: str,

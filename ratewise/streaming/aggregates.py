@@ -3,10 +3,11 @@
 The aggregates are Structured Streaming state (count, mean, sample spread,
 latest time per key), checkpointed so that a restart resumes without
 recounting.  Each micro-batch emits the keys it changed (update mode); the
-``foreachBatch`` sink writes them to a ``batch_id=<n>`` partition of an
-append-only update log, replaced if the batch is replayed.  The current
-table is the latest update per key, read with one partial aggregate -- a
-merge-on-read table that never rewrites old data.
+``foreachBatch`` sink writes them to one of a fixed number of update slots and,
+when all slots are used, merges them into the stored table.  Two versions of
+that table take turns, so a merge never overwrites what it reads; a replayed
+batch repeats the same writes, and old updates make room for new ones.  Rows
+carry their batch number, and readers keep each key's latest.
 """
 
 from __future__ import annotations
@@ -22,18 +23,34 @@ PROFILE_COLUMNS = ["user_id", "total_ratings", "avg_rating", "std_rating", "last
 POPULARITY_COLUMNS = ["item_id", "nb_ratings", "avg_rating", "score", "title", "main_category"]
 
 
-def _update_log_writer(out_dir: str, finish=None):
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row of the latest batch."""
+    others = [c for c in rows.columns if c != key]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.col("_batch")).alias("_r"))
+    return latest.select(key, *[F.col("_r")[c].alias(c) for c in others])
+
+
+def _table_writer(out_dir: str, key: str, finish, merge_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if finish is None else finish(batch)
-        rows.withColumn("_batch", F.lit(batch_id).cast("long")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        spark = batch.sparkSession
+        rows = (batch if finish is None else finish(batch)).withColumn("_batch", F.lit(batch_id).cast("long"))
+        slot = batch_id % merge_every
+        rows.write.mode("overwrite").parquet(f"{out_dir}/table/part=updates-{slot}")
+        if slot == merge_every - 1:
+            version = batch_id // merge_every
+            parts = [f"{out_dir}/table/part=updates-{i}" for i in range(merge_every)]
+            if version > 0:
+                parts.append(f"{out_dir}/table/part=merged-{(version - 1) % 2}")
+            _latest(spark.read.parquet(*parts), key) \
+                .write.mode("overwrite").parquet(f"{out_dir}/table/part=merged-{version % 2}")
 
     return write
 
 
-def _start(stream_df: DataFrame, out_dir: str, finish=None, available_now: bool = True):
+def _start(stream_df: DataFrame, out_dir: str, key: str, finish=None, available_now: bool = True,
+           merge_every: int = 1):
     query = (stream_df.writeStream.outputMode("update")
-             .foreachBatch(_update_log_writer(out_dir, finish))
+             .foreachBatch(_table_writer(out_dir, key, finish, merge_every))
              .option("checkpointLocation", f"{out_dir}/checkpoint"))
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
     q = query.start()
@@ -43,8 +60,10 @@ def _start(stream_df: DataFrame, out_dir: str, finish=None, available_now: bool
 
 
 def run_user_profiles(spark: SparkSession, feed_path: str, out_dir: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (or restart) the stream keeping user profiles current."""
+                      max_files_per_trigger: int | None = None, available_now: bool = True, merge_every: int = 1):
+    """Start (or restart) the stream keeping user profiles current.  The stored
+    table is merged after every ``merge_every`` batches, which must stay the same
+    for one ``out_dir``; raise it for large tables and frequent batches."""
     reviews = feed_stream(spark, feed_path, schemas.REVIEWS, max_files_per_trigger)
     agg = reviews.where(is_valid_review()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_ratings"),
@@ -53,7 +72,7 @@ def run_user_profiles(spark: SparkSession, feed_path: str, out_dir: str,
         F.max("ts").alias("last_activity"))
     shaped = agg.select("user_id", "total_ratings", "avg_rating",
                         F.coalesce("_std", F.lit(0.0)).alias("std_rating"), "last_activity")
-    return _start(shaped, out_dir, available_now=available_now)
+    return _start(shaped, out_dir, "user_id", None, available_now, merge_every)
 
 
 def latest_catalogue_rows(products: DataFrame) -> DataFrame:
@@ -64,7 +83,8 @@ def latest_catalogue_rows(products: DataFrame) -> DataFrame:
 
 
 def run_item_popularity(spark: SparkSession, feed_path: str, products: DataFrame, out_dir: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        merge_every: int = 1):
     """Start (or restart) the stream keeping product popularity current; the
     changed products of each micro-batch are joined to the static catalogue."""
     reviews = feed_stream(spark, feed_path, schemas.REVIEWS, max_files_per_trigger)
@@ -77,12 +97,9 @@ def run_item_popularity(spark: SparkSession, feed_path: str, products: DataFrame
     def finish(batch: DataFrame) -> DataFrame:
         return batch.join(catalogue, "item_id", "left").select(*POPULARITY_COLUMNS)
 
-    return _start(agg, out_dir, finish, available_now)
+    return _start(agg, out_dir, "item_id", finish, available_now, merge_every)
 
 
 def current_table(spark: SparkSession, out_dir: str, key: str, columns: list[str]) -> DataFrame:
-    """The latest update of every key in the update log."""
-    log = spark.read.parquet(f"{out_dir}/updates")
-    others = [c for c in columns if c != key]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*others), F.col("_batch")).alias("_r"))
-    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
+    """The latest row of every key in the stored table."""
+    return _latest(spark.read.parquet(f"{out_dir}/table").drop("part"), key).select(*columns)

@@ -189,7 +189,7 @@ def _brute_top_k(U, uidx, V, vidx, k, scorer):
 @pytest.mark.parametrize("which,broadcast", [("dot", True), ("head", True), ("dot", False)])
 def test_block_top_k_equals_brute_force(spark, monkeypatch, which, broadcast):
     if not broadcast:
-        monkeypatch.setattr(scoring, "BROADCAST_MAX_BYTES", 0)
+        monkeypatch.setattr(scoring, "BROADCAST_MAX_BYTES", 1000)
     rng = np.random.default_rng(7)
     # Small integer vectors make many tied scores.
     U = rng.integers(0, 3, (40, 4)).astype(float)

@@ -28,6 +28,7 @@ QUERIES = {
     "relevant_items": models.relevant_items,
     "cold_start_coverage": models.cold_start_coverage,
     "baseline_errors": models.baseline_errors,
+    "item_cold_start_coverage": models.item_cold_start_coverage,
     "store_expiry_profile": serving.store_expiry_profile,
     "stream_user_profiles": stream_jobs.stream_user_profiles,
     "stream_item_popularity": stream_jobs.stream_item_popularity,
