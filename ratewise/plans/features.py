@@ -20,6 +20,8 @@ from ratewise.sources.tables import read_table, write_table
 log = logging.getLogger(__name__)
 
 INDEXED_COLUMNS = ["user_id", "item_id", "rating", "ts", "user_idx", "item_idx"]
+INDEXED_SCHEMA = ("user_id string, item_id string, rating double, ts long, user_idx int, item_idx int, "
+                  "split string")
 
 
 def user_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,28 +117,41 @@ def training_triples(spark: SparkSession, tables_dir: str, rel_err: float = 0.02
 
 def build_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    rel_err: float = 0.02) -> DataFrame:
-    """The feature job.  Stores below ``out_dir``: ``users`` and ``items``
-    (dictionaries), ``user_profiles``, ``item_profiles``, ``indexed`` (all
-    valid ratings with indexes and split), ``train``, ``test`` and
-    ``popularity``; logs the cutoff date and split sizes.  Returns the stored
-    indexed ratings."""
+    """The feature job.  Stores below ``out_dir``: ``stats`` (measures of every
+    user and product), ``users`` and ``items`` (dictionaries),
+    ``user_profiles``, ``item_profiles``, ``popularity`` and ``indexed`` (all
+    valid ratings with indexes, one folder for ``train`` and one for ``test``);
+    logs the cutoff date and split sizes.  Returns the stored indexed ratings.
+
+    The reviews are scanned for the measures, for the cutoff and for the indexed
+    ratings; everything else derives from the stored measures."""
     out_dir = out_dir or new_path(spark, "features")
     inp = Inputs(spark, tables_dir)
-    write_table(inp.users, f"{out_dir}/users")
-    write_table(inp.items, f"{out_dir}/items")
-    users = read_table(spark, f"{out_dir}/users")
-    items = read_table(spark, f"{out_dir}/items")
-    write_table(features.user_profiles(inp.ratings), f"{out_dir}/user_profiles")
-    write_table(features.item_profiles(inp.ratings, inp.products), f"{out_dir}/item_profiles")
-    write_table(features.item_popularity(inp.ratings, inp.products), f"{out_dir}/popularity")
+    write_table(features.rating_stats(inp.ratings), f"{out_dir}/stats")
+    stats = read_table(spark, f"{out_dir}/stats")
+    of_users = stats.where("side = 'user'").withColumnRenamed("id", "user_id")
+    of_items = stats.where("side = 'item'").withColumnRenamed("id", "item_id")
+    for name, side in (("users", "user"), ("items", "item")):
+        counts = stats.where(F.col("side") == side).select("id", F.col("total_ratings").alias("n"))
+        write_table(indexing.dense_rank_ids(counts), f"{out_dir}/{name}")
+    write_table(of_users.select(*features.USER_PROFILE), f"{out_dir}/user_profiles")
+    write_table(features.profiles_from_stats(of_items, inp.products), f"{out_dir}/item_profiles")
+    write_table(features.popularity_from_stats(of_items, inp.products), f"{out_dir}/popularity")
     c = inp.cutoff(exact=rel_err <= 0)
-    indexed = split.temporal_split(indexing.encode_ids(inp.ratings, users, items), c)
-    write_table(indexed.select(*INDEXED_COLUMNS, "split"), f"{out_dir}/indexed")
-    stored = read_table(spark, f"{out_dir}/indexed")
-    write_table(stored.where(F.col("split") == "train").drop("split"), f"{out_dir}/train")
-    write_table(stored.where(F.col("split") == "test").drop("split"), f"{out_dir}/test")
+    indexed = indexing.encode_ids(inp.ratings, read_table(spark, f"{out_dir}/users"),
+                                  read_table(spark, f"{out_dir}/items"))
+    write_table(split.temporal_split(indexed, c).select(*INDEXED_COLUMNS, "split"), f"{out_dir}/indexed",
+                partition_by=["split"])
+    stored = stored_ratings(spark, out_dir)
     cutoff_row = split.cutoff_frame(spark, c).first()
     log.info("cutoff %s (%s)", cutoff_row["cutoff"], cutoff_row["cutoff_date"])
     for r in split.split_summary(stored).collect():
         log.info("%s: %s rows (%.1f%%)", r["split"], r["n_rows"], r["pct"] or 0.0)
     return stored
+
+
+def stored_ratings(spark: SparkSession, out_dir: str, side: str | None = None) -> DataFrame:
+    """The indexed ratings that the feature job stored, or only its ``train`` or
+    ``test`` rows, of which no other files are read."""
+    stored = spark.read.schema(INDEXED_SCHEMA).parquet(f"{out_dir}/indexed")
+    return stored if side is None else stored.where(F.col("split") == side).drop("split")

@@ -3,10 +3,14 @@ DuckDB over the same tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 
 from ratewise.plans import explore, features
 from ratewise.plans.sql import load
+from ratewise.sources.tables import read_input, write_table
 from tests.conftest import assert_same, data_dir, duck
 
 QUERIES = {
@@ -51,3 +55,46 @@ def test_query_on_odd_tables(spark, name):
     got = QUERIES[name](spark, odd)
     expected = duck(odd).sql(load(name)).df()
     assert_same(got, expected)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_feature_job_stores_what_the_single_queries_give(spark, tmp_path, tables):
+    folder, out = data_dir(tables), str(tmp_path / "features")
+    stored = features.build_features(spark, folder, out, rel_err=0.0)
+    con = duck(folder)
+    for name, query in {"users": "user_dictionary", "items": "item_dictionary", "user_profiles": "user_profiles",
+                        "item_profiles": "item_profiles", "popularity": "item_popularity"}.items():
+        assert_same(spark.read.parquet(f"{out}/{name}"), con.sql(load(query)).df())
+    assert_same(stored.drop("split"), con.sql(load("encode_ids")).df())
+
+    cutoff, day = features.split_cutoff(spark, folder, rel_err=0.0).first()
+    ts = sorted(r.ts for r in stored.select("ts").collect())
+    assert cutoff == ts[-(-8 * len(ts) // 10) - 1]
+    assert day == dt.datetime.fromtimestamp(cutoff / 1000, dt.timezone.utc).date().isoformat()
+    train, test = (features.stored_ratings(spark, out, side) for side in ("train", "test"))
+    assert train.where(f"ts >= {cutoff}").isEmpty() and test.where(f"ts < {cutoff}").isEmpty()
+    assert train.count() + test.count() == len(ts)
+    triples = train.selectExpr("user_idx", "item_idx", "float(rating) rating").toPandas()
+    assert_same(features.training_triples(spark, folder, rel_err=0.0), triples)
+
+
+def test_feature_job_reads_the_reviews_for_two_tables_only(spark, tmp_path, monkeypatch):
+    """Its third scan is that of the cutoff."""
+    from_reviews = []
+
+    def write(df, path, **options):
+        if any("/reviews.parquet" in file for file in df.inputFiles()):
+            from_reviews.append(os.path.basename(path))
+        return write_table(df, path, **options)
+
+    monkeypatch.setattr(features, "write_table", write)
+    features.build_features(spark, data_dir("sf0.001"), str(tmp_path / "features"))
+    assert from_reviews == ["stats", "indexed"]
+
+
+def test_feature_job_without_ratings(spark, tmp_path):
+    for name in ("reviews", "products"):
+        read_input(spark, data_dir("sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = str(tmp_path / "features")
+    assert features.build_features(spark, str(tmp_path), out).isEmpty()
+    assert features.stored_ratings(spark, out, "train").isEmpty()
