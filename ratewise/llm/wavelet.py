@@ -46,25 +46,26 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         zeros, planes, ranks = [], [], []
         for level in reversed(range(bits)):
-            bit = (ids >> level & 1).astype(bool)
+            bit = (ids & ids.dtype.type(1 << level)) != 0
             plane = np.packbits(bit)
             padded = np.zeros(-(-len(ids) // RANK_STEP) * RANK_STEP // 8, dtype=np.uint8)
             padded[: len(plane)] = plane
             steps = np.bitwise_count(padded.view(np.uint64)).reshape(-1, RANK_STEP // 64).sum(axis=1, dtype=np.int64)
             ranks.append(np.concatenate([[0], np.cumsum(steps)]).astype("<u4").tobytes())
             planes.append(plane.tobytes())
-            zeros.append(int(len(ids) - bit.sum()))
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            low = ids.compress(~bit)
+            zeros.append(len(low))
+            ids = np.concatenate([low, ids.compress(bit)])
         return cls(len(ids), zeros, planes, ranks)
 
     def decode(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.n, dtype=np.uint32)
+        out = np.zeros(self.n, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
-            bit = np.unpackbits(plane, count=self.n).astype(bool)
+            bit = np.unpackbits(plane, count=self.n).view(bool)
             above = np.empty_like(out)
-            above[~bit] = out[:zeros]
-            above[bit] = out[zeros:] | np.uint32(1 << level)
+            above[np.flatnonzero(~bit)] = out[:zeros]
+            above[np.flatnonzero(bit)] = out[zeros:] | out.dtype.type(1 << level)
             out = above
         return out
 
