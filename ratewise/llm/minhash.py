@@ -112,10 +112,14 @@ def signatures(docs: DataFrame, words: int = WORDS) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>")
 
 
+def _similar(common, union, similarity: float):
+    """Whether sets with so many shingles in common and in all reach ``similarity``."""
+    return 100 * common >= round(100 * similarity) * union
+
+
 def _links(rows: list, similarity: float) -> list[tuple[int, int]]:
     """Links between different groups in one bucket, one for each document and
-    group.  Rows are (band, doc, label, side, signature, bands, shingles), the
-    shingles cut to 32 bits."""
+    group.  Rows are (band, doc, label, side, signature, bands, shingles)."""
     sides: tuple[list, list] = ([], [])
     for row in rows:
         for s in (0, 1) if row[3] == 2 else (row[3],):
@@ -125,7 +129,7 @@ def _links(rows: list, similarity: float) -> list[tuple[int, int]]:
     band = rows[0][0]
     docs, labels = (np.array([row[i] for row in sides[1]]) for i in (1, 2))
     packed = np.frombuffer(b"".join(row[4] for row in sides[1]), dtype=np.uint8).reshape(len(docs), -1)
-    bands, sets = np.array([row[5] for row in sides[1]]), [np.frombuffer(row[6], dtype="<u4") for row in sides[1]]
+    bands, sets = np.array([row[5] for row in sides[1]]), [np.frombuffer(row[6], dtype=np.uint64) for row in sides[1]]
     sizes, out = np.array([len(x) for x in sets]), []
     for _, doc, label, side, signature, own_bands, own in sides[0]:
         other = np.flatnonzero((labels != label) & ((docs > doc) | (side != 2)))
@@ -133,11 +137,10 @@ def _links(rows: list, similarity: float) -> list[tuple[int, int]]:
         other = other[(bands[other] == np.array(own_bands)).argmax(axis=1) == band]
         other = other[estimate(np.frombuffer(signature, dtype=np.uint8), packed[other]) >= similarity - MARGIN]
         if len(other):
-            own, theirs = np.frombuffer(own, dtype="<u4"), np.concatenate([sets[i] for i in other])
+            own, theirs = np.frombuffer(own, dtype=np.uint64), np.concatenate([sets[i] for i in other])
             place = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
             common = np.add.reduceat(own[place] == theirs, np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
-            # Two shingles of a set may share their 32 bits.
-            near = other[common + 2 >= similarity * (len(own) + sizes[other] - common - 2)]
+            near = other[_similar(common, len(own) + sizes[other] - common, similarity)]
             out += [(min(doc, d), max(doc, d)) for d in dict(zip(labels[near].tolist(), docs[near].tolist())).values()]
     return out
 
@@ -161,7 +164,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
             for x, y in zip(batch["one"], batch["two"]):
                 x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                same.append(100 * common >= round(100 * similarity) * (len(x) + len(y) - common))
+                same.append(_similar(common, len(x) + len(y) - common, similarity))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     one = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
@@ -179,14 +182,8 @@ def _links_between(members: DataFrame, groups: DataFrame, signed: DataFrame, doc
         "band", "key", "members", "doc", "label").checkpoint()
     sets = _full_sets(docs, open_rows.select(F.col("doc").alias("doc_id")), words)
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            short = [(np.frombuffer(x.as_buffer(), dtype=np.uint64) >> np.uint64(32)).astype("<u4").tobytes()
-                     for x in batch["shingles"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(short, pa.binary())], names=["doc", "shingles"])
-
     about = signed.select(F.col("doc_id").alias("doc"), "signature", "bands")
-    about = sets.mapInArrow(shorten, "doc long, shingles binary").join(about, "doc")
+    about = sets.withColumnRenamed("doc_id", "doc").join(about, "doc")
     # Large buckets are dealt out in parts, and every two parts meet once.
     parts = F.ceil(F.col("members") / PART_ROWS).cast("int")
     dealt = open_rows.withColumn("part", F.pmod(F.xxhash64("doc"), parts).cast("int")).withColumn(
@@ -204,8 +201,7 @@ def _links_between(members: DataFrame, groups: DataFrame, signed: DataFrame, doc
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
     bucket = ["key", "low", "high", "band"]
-    links = dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(compare, "a long, b long")
-    return _confirmed(links.distinct().checkpoint(), sets, similarity)
+    return dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, path: str, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:

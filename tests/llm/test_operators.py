@@ -118,6 +118,15 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty, texts):
     assert minhash.near_duplicates(empty, new_path(spark, "test")).count() == 0
 
 
+def test_near_duplicates_find_the_one_link_into_a_group(spark):
+    """Invented texts, cut from one long line of words at these places: the first
+    is near enough to the second only, and just not to the next two."""
+    rows = [(100 * line + i, " ".join(f"w{line}x{k}" for k in range(at, at + 104)))
+            for line in range(60) for i, at in enumerate([0, 11, 12, 13, 18, 19, 20, 21, 22])]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), new_path(spark, "test")).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 100 * 100] == []
+
+
 def test_exact_duplicates_by_small_blocks(docs, empty, texts):
     upper = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     plain = [(t or "").translate(upper) for t in texts]
