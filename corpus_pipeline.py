@@ -18,8 +18,14 @@ from ratewise.sources.tables import read_input
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
-    recognise = language.recogniser(spark, language.fit_prototypes(docs))
+    """Drop documents in which no language can be recognised.
+
+    Languages are learned from the labelled documents.  Where none is labelled,
+    every text with a letter stays."""
+    prototypes = language.fit_prototypes(docs)
+    if not prototypes:
+        return docs.where(language.has_letter(spark)("text"))
+    recognise = language.recogniser(spark, prototypes)
     return docs.where(recognise("text")["lang"] != language.UNKNOWN)
 
 

@@ -123,6 +123,16 @@ def recogniser(spark: SparkSession, prototypes: dict[str, np.ndarray]):
     return F.arrow_udf(recognise, "lang string, score double")
 
 
+def has_letter(spark: SparkSession):
+    """A function of a text column: whether the text has a letter; null has none."""
+    ship_package(spark)
+
+    def check(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_())
+
+    return F.arrow_udf(check, "boolean")
+
+
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row of ``docs(doc_id, text)``;
     see ``recogniser``.  Other columns are ignored."""
