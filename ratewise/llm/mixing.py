@@ -142,15 +142,10 @@ def taken_words(docs: DataFrame, **settings) -> DataFrame:
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, all columns kept.
 
-    A document that the mix takes in part, at most one a source and round, keeps
-    that many words from its start."""
-    parts, documents = mix(docs, **settings)
-    rounds = parts.groupBy("doc_id", "round").agg(F.sum("words").alias("_words"))
-    rounds = rounds.join(documents.select("doc_id", F.col("size").alias("_size")), "doc_id")
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    first = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
-    out = docs.join(rounds.select("doc_id", "_words", "_size"), "doc_id")
-    return out.withColumn("text", F.when(F.col("_words") < F.col("_size"), first).otherwise(F.col("text"))).select(*docs.columns)
+    The document on which a source's target ends comes whole, so a source may
+    exceed its target by less than one document."""
+    parts, _ = mix(docs, **settings)
+    return docs.join(parts.select("doc_id", "round").distinct().select("doc_id"), "doc_id").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,7 +148,9 @@ def test_mix_meets_targets(docs, empty, texts):
     assert abs(sum(target.values()) - 1.5 * sum(r.size for r in rows)) < 1
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len((r.text or "").encode().split()) for r in mixed.collect()) == sum(taken.values())
+    mixed = mixed.collect()
+    assert all(r.text == texts[r.doc_id] for r in mixed)
+    assert Counter(r.doc_id for r in mixed) == {r.doc_id: -(-r.taken // r.size) for r in rows if r.taken}
     assert mixing.taken_words(empty).count() == 0
 
 
