@@ -140,12 +140,14 @@ def taken_words(docs: DataFrame, **settings) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, all columns kept.
+    """The rows of ``docs`` as often as the mix takes them, all columns kept, in
+    the order of the slots in which they begin.
 
     The document on which a source's target ends comes whole, so a source may
     exceed its target by less than one document."""
     parts, _ = mix(docs, **settings)
-    return docs.join(parts.select("doc_id", "round").distinct().select("doc_id"), "doc_id").select(*docs.columns)
+    begins = parts.groupBy("doc_id", "round").agg(F.min("slot").alias("_slot")).drop("round")
+    return docs.join(begins, "doc_id").orderBy("_slot", "doc_id").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

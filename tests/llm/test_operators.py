@@ -154,6 +154,15 @@ def test_mix_meets_targets(docs, empty, texts):
     assert mixing.taken_words(empty).count() == 0
 
 
+def test_mixed_documents_come_evenly_interleaved(spark):
+    """Invented texts of three sources."""
+    df = spark.createDataFrame([(i, "w " * 64, "abc"[i % 3]) for i in range(900)], "doc_id long, text string, source string")
+    found = [r.source for r in mixing.mixed_documents(df, block_words=64).collect()]
+    for source in "abc":
+        share = found.count(source) / len(found)
+        assert all(abs(found[:n].count(source) - share * n) < 5 for n in range(len(found)))
+
+
 def test_vector_search_equals_full_scan(spark):
     rng = np.random.default_rng(2)
     vectors = np.floor(rng.normal(size=(300, 8)) * 5)
