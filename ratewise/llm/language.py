@@ -23,6 +23,8 @@ from ratewise.sources.tables import read_input
 DIMENSIONS = 1024
 NGRAM = 3
 SAMPLE_ROWS = 20_000
+# Rows that are used of every language, however rare it is.
+LANGUAGE_ROWS = 1000
 UNKNOWN = "und"
 # Documents whose text vectors are computed in one matrix product.
 BLOCK = 128
@@ -79,11 +81,18 @@ def fit_prototypes(samples: DataFrame, dimensions: int = DIMENSIONS, sample_rows
     """Prototypes from ``samples(doc_id, text, lang)``.
 
     Rows without ``lang`` are passed over.  About ``sample_rows`` of the rest
-    are used, chosen by a hash of ``doc_id``."""
-    ship_package(samples.sparkSession)
+    are used, chosen by a hash of ``doc_id``, and more of a language that would
+    have under ``LANGUAGE_ROWS`` of them."""
+    spark = samples.sparkSession
+    ship_package(spark)
     samples = samples.select("doc_id", "text", "lang").where("lang is not null")
-    share = min(1.0, sample_rows / max(samples.count(), 1))
-    chosen = samples.where((F.xxhash64("doc_id") / 2.0**64 + 0.5) <= share).repartition(16, "doc_id")
+    sizes = samples.groupBy("lang").count().collect()
+    if not sizes:
+        return {}
+    share = sample_rows / sum(n for _, n in sizes)
+    shares = spark.createDataFrame([(lang, max(share, LANGUAGE_ROWS / n)) for lang, n in sizes], "lang string, share double")
+    chosen = samples.join(F.broadcast(shares), "lang").where((F.xxhash64("doc_id") / 2.0**64 + 0.5) <= F.col("share"))
+    chosen = chosen.select("doc_id", "text", "lang").repartition(16, "doc_id")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -197,6 +197,13 @@ def test_learned_operators_on_separable_texts(spark, empty):
     assert {r.score for r in quality.score(odd, quality.fit(learned.where("false"))).collect()} == {0.5}
 
 
+def test_rare_languages_keep_a_prototype(spark):
+    """Invented texts, three of them in a language of their own."""
+    df = spark.createDataFrame([(i, "abc def", "rare" if i < 3 else "common") for i in range(5000)],
+                               "doc_id long, text string, lang string")
+    assert set(language.fit_prototypes(df, sample_rows=50)) == {"common", "rare"}
+
+
 def test_warc_records_refer_to_their_response(spark):
     """Made-up responses: a page, an image, and one without anything."""
     page = "<title>A &amp; B</title><script>x</script><p>One<p>two <a href='/z'>three</a>".encode()
