@@ -1,0 +1,15 @@
+"""Averaging of what many shards learned about one product."""
+
+import numpy as np
+
+from ratewise.operators import neural_train
+
+
+def test_popular_products_are_averaged_in_parts(spark):
+    vectors, weights = np.random.default_rng(1).normal(size=(1000, 3)), np.arange(1.0, 1001)
+    states = spark.createDataFrame([("item", 7, *[v.tolist()] * 3, w) for v, w in zip(vectors, weights.tolist())],
+                                   "kind string, idx int, vec array<float>, m array<float>, v array<float>, w double")
+    assert neural_train.partial_means(states, 1000).count() == 4
+    for shards in (1, 1000):
+        row = neural_train.average(states, "item", shards).first()
+        assert np.allclose(row.vec, np.average(vectors, axis=0, weights=weights), atol=1e-6)
