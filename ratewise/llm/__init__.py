@@ -15,5 +15,8 @@ packing    harmonic packing of token sequences
 mixing     mixing of sources to target weights by a low-discrepancy schedule
 vafile     exact top-k inner-product search by vector approximation
 naming     exact duplicates by deterministic block naming
+urls       rules and a block list for URLs, behind a blocked Bloom filter
+negatives  hard negatives from exact inner products by lookup tables
+whitening  whitening of vectors by their principal components
 ========== =============================================================
 """
