@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.operators import serving
+from ratewise.operators import serving, similar
 from ratewise.plans.inputs import Inputs, as_of_column
 from ratewise.sources import store as store_ops
 
@@ -48,3 +48,8 @@ def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_expiry_profile(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     return serving.store_expiry_profile(Inputs(spark, tables_dir).table("cache_entries"), as_of_column(as_of))
+
+
+def also_liked_products(spark: SparkSession, tables_dir: str, k: int = similar.K) -> DataFrame:
+    """For each product, the ``k`` products most often liked by the same users."""
+    return similar.also_liked(similar.likes(Inputs(spark, tables_dir).ratings), k)

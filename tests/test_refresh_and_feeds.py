@@ -12,7 +12,7 @@ from ratewise.plans import jobs, models
 from ratewise.plans import experiments as experiment_plans
 from ratewise.plans.inputs import Inputs
 from ratewise.session import new_path
-from ratewise.sources import reviews, runlog
+from ratewise.sources import buckets, reviews, runlog
 from ratewise.streaming import aggregates
 from tests.conftest import data_dir
 
@@ -51,6 +51,21 @@ def test_restarted_stages_log_each_run_once_and_answers_come_from_the_refresh(sp
     assert all(again[i] == r for i, r in answers.items() if i != neural.request_id)
 
 
+def test_new_users_of_a_refresh_get_a_list_and_others_keep_theirs(spark, refreshed):
+    store = new_path(spark, "test")
+    jobs.refresh_recommendations(spark, data_dir("sf0.001"), refreshed, epochs=1, rel_err=0.0)
+    before = {r.key: r.value for r in jobs.stored_store(spark, refreshed).collect()}
+    folded = jobs.fold_in_from_refresh(spark, refreshed, store).collect()
+    after = {r.key: r.value for r in buckets.read_store(spark, store).collect()}
+    ratings = spark.read.parquet(f"{refreshed}/features/indexed").toPandas()
+    trained = set(ratings[ratings.split == "train"].user_id)
+    new = {r.user_id for r in folded}
+    assert new and new <= set(ratings.user_id) - trained
+    keys = {f"recs:als:{u}" for u in new}
+    assert all(0 < len(json.loads(after[k])) <= 100 for k in keys)
+    assert {k: v for k, v in after.items() if k not in keys} == {k: v for k, v in before.items() if k not in keys}
+
+
 def test_logged_baseline_has_its_errors(spark):
     rows = {r.metric: r.value for r in experiment_plans.log_runs(spark, data_dir("sf0.001")).collect()}
     assert rows.keys() == {"rmse", "mae", "n_predictions"} and 0 < rows["mae"] <= rows["rmse"]

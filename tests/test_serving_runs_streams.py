@@ -25,6 +25,7 @@ QUERIES = {
     "truncate_lists": serving.truncate_lists,
     "ranked_rows": serving.ranked_rows,
     "candidate_pairs": serving.candidate_pairs,
+    "also_liked_products": serving.also_liked_products,
     "relevant_items": models.relevant_items,
     "cold_start_coverage": models.cold_start_coverage,
     "baseline_errors": models.baseline_errors,
@@ -42,7 +43,7 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["run_leaderboard", "best_run", "experiment_overview", "lookup_records",
-                                  "truncate_lists", "ranked_rows", "known_users", "stream_user_profiles"])
+                                  "truncate_lists", "ranked_rows", "known_users", "stream_user_profiles", "also_liked_products"])
 def test_query_on_odd_tables(spark, name):
     odd = data_dir("odd")
     assert_same(QUERIES[name](spark, odd), duck(odd).sql(load(name)).df())
