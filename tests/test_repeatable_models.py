@@ -19,7 +19,7 @@ def ratings(spark):
 def test_a_state_folder_is_not_reused_for_other_rows(spark, ratings):
     users = spark.range(40).select(F.col("id").cast("string").alias("id"), F.col("id").cast("int").alias("idx"))
     items = users.where("idx < 12")
-    folder, cfg = new_path(spark, "test"), neural_train.TrainConfig(dim=4, epochs=1, batch_size=64, rows_per_shard=100)
+    folder, cfg = new_path(spark, "test"), neural_train.TrainConfig(dim=4, epochs=1, batch_size=64, rows_per_worker=100)
     first, again = (neural_train.fit(ratings, ratings, users, items, folder, cfg).epochs.first() for _ in range(2))
     other = neural_train.fit(ratings.withColumn("rating", 6 - F.col("rating")), ratings, users, items, folder, cfg)
     assert first == again and other.epochs.first() != first

@@ -73,11 +73,11 @@ def _train_rmse(res, rows):
     return evaluate.rating_errors(pred).first().rmse
 
 
-@pytest.mark.parametrize("rows_per_shard", [10_000, 1_500])
-def test_training_beats_the_mean_on_planted_data(spark, rows_per_shard):
+@pytest.mark.parametrize("rows_per_worker", [10_000, 1_500])
+def test_training_beats_the_mean_on_planted_data(spark, rows_per_worker):
     rows, users, items = _planted(spark)
     cfg = neural_train.TrainConfig(dim=8, hidden=(16, 8), epochs=12, batch_size=128, lr=0.01, seed=4,
-                                   rows_per_shard=rows_per_shard)
+                                   rows_per_worker=rows_per_worker)
     res = neural_train.fit(rows, rows, users, items, tempfile.mkdtemp(prefix="fit-"), cfg)
     epochs = res.epochs.orderBy("epoch").collect()
     assert len(epochs) == 12 and all(e.n_val == 4000 for e in epochs)
