@@ -22,6 +22,8 @@ from ratewise.sources.tables import read_input
 
 DIMENSIONS = 1024
 NGRAM = 3
+# Vectors of this many n-grams are in memory at a time, whatever the alphabet.
+GRAMS_AT_ONCE = 1 << 13
 SAMPLE_ROWS = 20_000
 # Rows that are used of every language, however rare it is.
 LANGUAGE_ROWS = 1000
@@ -68,11 +70,18 @@ def text_vectors(texts: list[str | None], dimensions: int = DIMENSIONS, n: int =
     if not len(kinds):
         return out
     letters = np.stack([_letter(int(c), dimensions) for c in alphabet])
-    vectors = np.ones((len(kinds), dimensions), dtype=np.int8)
-    for i in range(n):
-        vectors *= np.roll(letters, n - 1 - i, axis=1)[kinds // len(alphabet) ** (n - 1 - i) % len(alphabet)]
-    counts = np.bincount(doc[:last][within] * len(kinds) + gram, minlength=len(texts) * len(kinds))
-    out = counts.reshape(len(texts), -1).astype(np.float32) @ vectors.astype(np.float32)
+    owner = doc[:last][within]
+    if len(kinds) > GRAMS_AT_ONCE:
+        order = np.argsort(gram, kind="stable")
+        owner, gram = owner[order], gram[order]
+    for first in range(0, len(kinds), GRAMS_AT_ONCE):
+        part = kinds[first : first + GRAMS_AT_ONCE]
+        own = slice(None) if len(part) == len(kinds) else slice(*np.searchsorted(gram, [first, first + len(part)]))
+        vectors = np.ones((len(part), dimensions), dtype=np.int8)
+        for i in range(n):
+            vectors *= np.roll(letters, n - 1 - i, axis=1)[part // len(alphabet) ** (n - 1 - i) % len(alphabet)]
+        counts = np.bincount(owner[own] * len(part) + gram[own] - first, minlength=len(texts) * len(part))
+        out += counts.reshape(len(texts), -1).astype(np.float32) @ vectors.astype(np.float32)
     norms = np.linalg.norm(out, axis=1, keepdims=True)
     return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0)
 

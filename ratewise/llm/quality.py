@@ -45,11 +45,14 @@ def _shapes() -> dict[int, str]:
     return {c: kinds[k] for c in range(sys.maxunicode + 1) if (k := unicodedata.category(chr(c))) in kinds}
 
 
-@lru_cache(maxsize=1 << 16)
-def _column(term: str) -> int:
+def _hashed(term: str) -> int:
     return crc32(term.encode("utf-8", "replace")) % TERMS
 
 
+# Long terms are rare, and would fill the memory of the cache.
+_remembered = lru_cache(maxsize=1 << 16)(_hashed)
+
+
 def term_counts(text: str | None) -> np.ndarray:
     """Hashed term counts of a text, as shares of its words."""
     words = (text or "").split()
@@ -64,7 +67,7 @@ def term_counts(text: str | None) -> np.ndarray:
     counts[f"length:{len(words).bit_length()}"] = max(len(words) // 8, 1)
     out = np.zeros(TERMS, dtype=np.float32)
     for term, n in counts.items():
-        out[_column(term[:40])] += n
+        out[(_remembered if len(term) <= 40 else _hashed)(term)] += n
     return out / max(len(words), 1)
 
 

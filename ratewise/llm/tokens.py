@@ -115,3 +115,8 @@ def worker_encoder(path: str) -> TokenEncoder:
     if path not in _ENCODERS:
         _ENCODERS[path] = TokenEncoder(path)
     return _ENCODERS[path]
+
+
+def forget_encoders() -> None:
+    """Free this worker's encoders, which hold over 100 MB, for other work."""
+    _ENCODERS.clear()

@@ -32,10 +32,17 @@ _BREAKS = {"address", "article", "aside", "blockquote", "br", "dd", "div", "dl",
            "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table",
            "td", "th", "tr", "ul"}
 _HIDDEN = {"script", "style", "noscript", "template"}
+# Python's codecs for other ends than web pages.
+_NO_CHARSETS = {"idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape"}
+_TITLE = re.compile(r"<title\b", re.IGNORECASE)
 
 
 class PageText(HTMLParser):
-    """Visible text, title, named metadata and links of a page."""
+    """Visible text, title, named metadata and links of a page.
+
+    A title or template that is never closed ends at the next tag, so that the page
+    behind it isn't lost.  ``broken`` tells that the parser gave up; what it found
+    until then stays."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -44,15 +51,36 @@ class PageText(HTMLParser):
         self.links: list[dict[str, str]] = []
         self.metas: list[dict[str, str]] = []
         self.hidden: str | None = None
-        self.in_title = False
-        self.feed(html)
-        self.close()
+        self.held: list[str] = []
+        self.in_title = self.broken = False
+        self._read(html)
+        if self.in_title:
+            # No title is closed in what follows.
+            title, tag, rest = "".join(self.title_parts).partition("<")
+            self.title_parts, self.in_title = [title], False
+            self._read(_TITLE.sub("<b", tag + rest))
+        if self.hidden == "template":
+            self.parts += self.held
+
+    def _read(self, html: str) -> None:
+        self.reset()
+        try:
+            self.feed(html)
+            self.close()
+        except (AssertionError, ValueError, LookupError):
+            self.broken = True
+
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![x[`` mean nothing in HTML and end at the next ``>``."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag, attrs):
         values = {k: v or "" for k, v in attrs}
+        if self.in_title:
+            self.in_title = False
         if tag in _HIDDEN:
-            self.hidden = tag
-        elif tag == "title":
+            self.hidden, self.held = tag, []
+        elif tag == "title" and not self.title_parts:
             self.in_title = True
         elif tag == "meta":
             self.metas.append(values)
@@ -75,6 +103,8 @@ class PageText(HTMLParser):
             self.title_parts.append(data)
         elif not self.hidden:
             self.parts.append(data)
+        else:
+            self.held += [data, "\n"]
 
     @property
     def title(self) -> str:
@@ -90,6 +120,17 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def decoded(payload: bytes, content_type: str) -> str:
+    """The payload by the charset its type names, or as UTF-8 where that is unknown
+    or can't be used; wrong bytes are replaced."""
+    charset = re.search(r"charset=[\"']?([\w.:-]+)", content_type)
+    name = charset[1].lower().replace("_", "-") if charset else "utf-8"
+    try:
+        return payload.decode("utf-8" if name in _NO_CHARSETS else name, "replace")
+    except (LookupError, ValueError):
+        return payload.decode("utf-8", "replace")
+
+
 def header_fields(headers: str | None) -> tuple[str, dict[str, str]]:
     """Status line and fields of an HTTP header block; repeated fields are
     joined by a comma, and lines that are no fields are left out."""
@@ -109,16 +150,12 @@ def derive(response: dict) -> list[tuple]:
     source = digest(payload)
     status, fields = header_fields(response["headers"])
     kind = next((v for k, v in fields.items() if k.lower() == "content-type"), "text/html")
-    charset = re.search(r"charset=[\"']?([\w.:-]+)", kind)
-    try:
-        text = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        text = payload.decode("utf-8", "replace")
+    text = decoded(payload, kind)
     about: dict = {"status": status, "headers": fields, "payload_digest": source, "payload_length": len(payload)}
     plain = text if kind.lower().startswith("text/") else None
     if "html" in kind.lower():
         page = PageText(text)
-        about |= {"title": page.title, "metas": page.metas, "links": page.links}
+        about |= {"title": page.title, "metas": page.metas, "links": page.links} | ({"broken": True} if page.broken else {})
         plain = page.text
     blocks = [("metadata", "application/json", json.dumps(about, ensure_ascii=False, sort_keys=True))]
     if plain is not None:
@@ -137,7 +174,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
     date, headers, payload)``.
 
     ``headers`` is the HTTP header block and ``payload`` the body as bytes.  A
-    payload of another kind than text gives a metadata record only.  A null
+    payload of another kind than text gives a metadata record only, and no charset or
+    markup, however odd, stops the job.  A null
     payload counts as empty, null headers as none (and the payload as HTML);
     null addresses, dates and ids stay null.  Repeated responses give repeated
     records with equal ids.  Other columns are ignored."""
@@ -156,12 +194,13 @@ def derivatives(responses: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> str:
-    """Write derived records as gzip-compressed WARC 1.1 files below ``path``."""
+    """Write derived records as gzip-compressed WARC 1.1 files below ``path``.  The
+    extension field ``WARC-Source-Digest`` is the digest of the response's payload."""
     field = lambda name, column: F.when(F.col(column).isNotNull(), F.concat(F.lit(f"{name}: "), F.col(column).cast("string")))
     head = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), field("WARC-Type", "record_type"), field("WARC-Record-ID", "record_id"),
         field("WARC-Refers-To", "refers_to"), field("WARC-Target-URI", "target_uri"), field("WARC-Date", "date"),
-        field("WARC-Block-Digest", "block_digest"), field("Content-Type", "content_type"),
+        field("WARC-Block-Digest", "block_digest"), field("WARC-Source-Digest", "source_digest"), field("Content-Type", "content_type"),
         field("Content-Length", "content_length"))
     (records.select(F.concat(head, F.lit("\r\n\r\n"), F.col("block")).alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))

@@ -1,6 +1,7 @@
 """The training-data operators against plain versions, on small tables that
 include null and empty texts, ties, copies and columns with clashing names."""
 
+import json
 import random
 import zlib
 from collections import Counter
@@ -197,6 +198,15 @@ def test_learned_operators_on_separable_texts(spark, empty):
     assert {r.score for r in quality.score(odd, quality.fit(learned.where("false"))).collect()} == {0.5}
 
 
+def test_language_vectors_do_not_depend_on_slices(monkeypatch):
+    """Invented texts over a large alphabet."""
+    rng = random.Random(8)
+    texts = ["".join(map(chr, rng.choices(range(0x4E00, 0x5200), k=400))) for _ in range(5)] + [None, "", "ab cd"]
+    whole = language.text_vectors(texts)
+    monkeypatch.setattr(language, "GRAMS_AT_ONCE", 100)
+    assert np.allclose(language.text_vectors(texts), whole, atol=1e-6) and not whole[5:7].any() and whole[7].any()
+
+
 def test_rare_languages_keep_a_prototype(spark):
     """Invented texts, three of them in a language of their own."""
     df = spark.createDataFrame([(i, "abc def", "rare" if i < 3 else "common") for i in range(5000)],
@@ -204,6 +214,35 @@ def test_rare_languages_keep_a_prototype(spark):
     assert set(language.fit_prototypes(df, sample_rows=50)) == {"common", "rare"}
 
 
+def page(html, kind="text/html"):
+    about, text = (r[-1] for r in warc.derive({"record_id": "r", "target_uri": None, "date": None, "payload": html,
+                                               "headers": f"HTTP/1.1 200 OK\r\nContent-Type: {kind}"}))
+    return json.loads(about), text
+
+
+def test_odd_pages_keep_their_text():
+    """Made-up pages with unusable charsets and unclosed or meaningless markup."""
+    for charset in ("undefined", "idna", "punycode", "hex", "nonsense", "utf-8", "é"):
+        assert page("<p>Añb".encode(), f"text/html; charset={charset}")[1].startswith("A")
+    assert page(b"<p>One<![foo bar[x]]><p>two")[1].split() == ["One", "two"]
+    about, text = page(b"<title>Name<body><p>One <title>two<p>three")
+    assert about["title"] == "Name" and text == "One two\nthree"
+    assert page(b"<p>One<template><p>two")[1].split() == ["One", "two"]
+    assert page(b"<p>One<template><p>two</template>three")[1].split() == ["One", "three"]
+
+
+def test_random_markup_gives_records():
+    rng = random.Random(6)
+    parts = [b"<", b">", b"<!", b"<![", b"]]>", b"<title>", b"<template", b"<p ", b"a='", b"&#", b"&#x110000;", b"-->", b"<?", b"</", b"\xff\0", b"x "]
+    for _ in range(3000):
+        page(b"".join(rng.choices(parts, k=rng.randrange(12))), rng.choice(["text/html", "text/html; charset=utf-16"]))
+
+
+def test_long_words_are_different_terms():
+    one, other = map(quality.term_counts, ["?!" * 30 + "a", "?!" * 30 + "1"])
+    assert (one != other).any()
+
+
 def test_warc_records_refer_to_their_response(spark):
     """Made-up responses: a page, an image, and one without anything."""
     page = "<title>A &amp; B</title><script>x</script><p>One<p>two <a href='/z'>three</a>".encode()
