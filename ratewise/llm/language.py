@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.rows import slices
+from ratewise.llm.tokens import forget_encoders
 from ratewise.session import ship_package
 from ratewise.sources.tables import read_input
 
@@ -130,6 +131,7 @@ def recogniser(spark: SparkSession, prototypes: dict[str, np.ndarray]):
     matrix = np.stack([prototypes[x] for x in names]) if names else np.zeros((1, DIMENSIONS), dtype=np.float32)
 
     def recognise(texts: pa.Array) -> pa.Array:
+        forget_encoders()
         langs, scores = [], []
         for i in range(0, len(texts), BLOCK):
             vectors = text_vectors(texts[i : i + BLOCK].to_pylist(), matrix.shape[1])

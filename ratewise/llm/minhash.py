@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
 from ratewise.llm.rows import slices
+from ratewise.llm.tokens import forget_encoders
 from ratewise.operators.common import join_sized
 from ratewise.session import new_path, shared_dir, ship_package
 from ratewise.sources.tables import read_input
@@ -93,6 +94,7 @@ def signatures(docs: DataFrame, words: int = WORDS) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in slices(batches):
             out = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
@@ -195,6 +197,7 @@ def _links_between(members: DataFrame, groups: DataFrame, signed: DataFrame, doc
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by bucket and parts."""
+        forget_encoders()
         rows = (row for batch in batches for part in slices([batch]) for row in zip(*(c.to_pylist() for c in part.columns)))
         for _, bucket in groupby(rows, lambda row: row[:4]):
             if found := _links([row[3:] for row in bucket], similarity):
