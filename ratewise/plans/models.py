@@ -265,3 +265,59 @@ def neural_model_io(spark: SparkSession, tables_dir: str, seed: int = 42, epochs
         F.coalesce(F.max(F.abs(F.col("_a") - F.col("_b"))), F.lit(0.0)).alias("max_abs_diff"),
         F.count_if(F.col("_a").isNull() | F.col("_b").isNull()).alias("n_unmatched"))
 
+
+
+# ------------------------------------------------------------ both models
+
+
+def popular_lists(train: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """The same list for each of ``users(user_idx)``: the ``k`` products with the
+    highest sum of train ratings, ties by id."""
+    top = train.groupBy("item_idx", "item_id").agg(F.sum("rating").alias("score")).orderBy(F.desc("score"), "item_id").limit(k)
+    entries = [F.struct(F.lit(r["item_idx"]).alias("item_idx"), F.lit(r["score"]).alias("rating")) for r in top.collect()]
+    return users.select("user_idx", F.array(*entries).alias("recommendations"))
+
+
+def compare_trained_models(spark: SparkSession, train: DataFrame, test: DataFrame, als_dir: str, neural_dir: str,
+                           k: int = 10) -> DataFrame:
+    """Rating errors and ranking quality of the models that ``train_als_on`` and
+    ``train_neural_on`` stored, and of the popular list as the floor.
+
+    Errors cover the test rows whose user and product both have a train row, and
+    ranking the users with a train row and a test row rated 4 or more, the same for
+    every model.  The popular list predicts no ratings."""
+    warm = test.join(train.select("user_idx").distinct(), "user_idx", "left_semi").join(
+        train.select("item_idx").distinct(), "item_idx", "left_semi")
+    users = evaluate.evaluated_users(train, test).checkpoint()
+    factors = als.factor_tables(ALSModel.load(f"{als_dir}/models/best"))
+    vectors, head = neural.load_model(spark, f"{neural_dir}/model")
+    user_vecs, item_vecs = neural.vectors_of(vectors, "user"), neural.vectors_of(vectors, "item")
+    asking = user_vecs.join(users.select(F.col("user_idx").alias("idx")), "idx", "left_semi")
+    offered = item_vecs.join(train.select(F.col("item_idx").alias("idx")).distinct(), "idx", "left_semi")
+    found = {
+        "als": (als.predict(warm, als.side(factors, "user"), als.side(factors, "item")),
+                read_table(spark, f"{als_dir}/lists").join(users, "user_idx", "left_semi")),
+        "neural": (neural.predict(warm, user_vecs, item_vecs, head), neural.recommend(asking, offered, head, k)),
+        "popular": (warm.withColumn("prediction", F.lit(None).cast("double")), popular_lists(train, users, k)),
+    }
+    rows = []
+    for model, (predicted, lists) in found.items():
+        errors = evaluate.rating_errors(predicted).first()
+        ranking = evaluate.ranking_summary(evaluate.ranking_per_user(lists, test, k)).first()
+        rows.append((model, *errors, *ranking))
+    return spark.createDataFrame(rows, f"model string, n_rows long, rmse double, mae double, n_users long, "
+                                       f"precision_at_{k} double, recall_at_{k} double")
+
+
+def evaluate_trained_models(spark: SparkSession, tables_dir: str, seed: int = 42, epochs: int = 10,
+                            out_dir: str | None = None) -> DataFrame:
+    """Train both models and compare them; see ``compare_trained_models``."""
+    out_dir = out_dir or new_path(spark, "evaluate-models")
+    inp = Inputs(spark, tables_dir)
+    for name, rows in zip(("train", "test"), _splits(inp)):
+        write_table(rows, f"{out_dir}/{name}")
+    train, test = read_table(spark, f"{out_dir}/train"), read_table(spark, f"{out_dir}/test")
+    cfg = neural_train.TrainConfig(seed=seed, epochs=epochs)
+    train_als_on(spark, train, test, inp.items, f"{out_dir}/als", f"{out_dir}/runlog", seed)
+    train_neural_on(spark, train, test, inp.users, inp.items, f"{out_dir}/neural", f"{out_dir}/runlog", cfg)
+    return compare_trained_models(spark, train, test, f"{out_dir}/als", f"{out_dir}/neural")

@@ -10,6 +10,7 @@ from ratewise.operators import evaluate, experiments
 from ratewise.operators.serving import audit_lists
 from ratewise.plans import jobs, models
 from ratewise.plans import experiments as experiment_plans
+from ratewise.plans.features import stored_ratings
 from ratewise.plans.inputs import Inputs
 from ratewise.session import new_path
 from ratewise.sources import buckets, reviews, runlog
@@ -66,6 +67,21 @@ def test_new_users_of_a_refresh_get_a_list_and_others_keep_theirs(spark, refresh
     assert {k: v for k, v in after.items() if k not in keys} == {k: v for k, v in before.items() if k not in keys}
 
 
+def test_trained_models_are_compared_on_equal_rows_and_users(spark, refreshed):
+    jobs.refresh_recommendations(spark, data_dir("sf0.001"), refreshed, epochs=1, rel_err=0.0)
+    train, test = (stored_ratings(spark, f"{refreshed}/features", side) for side in ("train", "test"))
+    found = {r.model: r for r in models.compare_trained_models(spark, train, test, f"{refreshed}/als", f"{refreshed}/neural").collect()}
+    train, test = train.toPandas(), test.toPandas()
+    warm = test[test.user_idx.isin(train.user_idx) & test.item_idx.isin(train.item_idx)]
+    liked = test[(test.rating >= 4) & test.user_idx.isin(train.user_idx)]
+    assert {(r.n_rows, r.n_users) for r in found.values()} == {(len(warm), liked.user_idx.nunique())}
+    assert found["popular"].rmse is None and all(0 < found[m].mae <= found[m].rmse for m in ("als", "neural"))
+    sums = train.groupby("item_id").agg(score=("rating", "sum"), idx=("item_idx", "first")).reset_index()
+    top = set(sums.sort_values(["score", "item_id"], ascending=[False, True]).idx[:10])
+    hits = liked.groupby("user_idx").item_idx.agg(lambda x: len(top & set(x)) / 10)
+    assert found["popular"].precision_at_10 == pytest.approx(hits.mean())
+
+
 def test_logged_baseline_has_its_errors(spark):
     rows = {r.metric: r.value for r in experiment_plans.log_runs(spark, data_dir("sf0.001")).collect()}
     assert rows.keys() == {"rmse", "mae", "n_predictions"} and 0 < rows["mae"] <= rows["rmse"]
