@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import export, features, indexing, split
+from ratewise.operators import export, features, growing, indexing, split
 from ratewise.plans.inputs import DEFAULT_TTL_SECONDS, Inputs, as_of_column
 from ratewise.session import new_path
 from ratewise.sources.tables import read_table, write_table
@@ -150,6 +150,39 @@ def build_features(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return stored
 
 
+def add_to_features(spark: SparkSession, ratings: DataFrame, products: DataFrame, out_dir: str,
+                    last_dir: str | None = None) -> DataFrame:
+    """Write to ``out_dir`` the features in ``last_dir``, or none, with new
+    ``ratings`` added: ``state``, ``users`` and ``items`` (dictionaries),
+    ``user_profiles``, ``item_profiles`` and ``popularity``.  ``last_dir`` stays as it
+    is, so a repeated or restarted update adds nothing twice.  Returns one row per
+    user and product."""
+    last = None if last_dir is None else read_table(spark, f"{last_dir}/state")
+    write_table(growing.next_version(last, ratings), f"{out_dir}/state")
+    found = growing.profiles(read_table(spark, f"{out_dir}/state"))
+    for name, side in (("users", "user"), ("items", "item")):
+        write_table(found.where(F.col("side") == side).select("id", "idx", F.col("n_ratings").alias("n")), f"{out_dir}/{name}")
+    stats = found.withColumnRenamed("n_ratings", "total_ratings")
+    of_users = stats.where("side = 'user'").withColumnRenamed("id", "user_id")
+    of_items = stats.where("side = 'item'").withColumnRenamed("id", "item_id")
+    write_table(of_users.select(*features.USER_PROFILE), f"{out_dir}/user_profiles")
+    write_table(features.profiles_from_stats(of_items, products), f"{out_dir}/item_profiles")
+    write_table(features.popularity_from_stats(of_items, products), f"{out_dir}/popularity")
+    return found.drop("sum_ratings")
+
+
+def update_features(spark: SparkSession, tables_dir: str, since: str = "2023-01-01T00:00:00",
+                    out_dir: str | None = None) -> DataFrame:
+    """Features of the reviews received before ``since`` (UTC), then one update with
+    all others."""
+    out_dir = out_dir or new_path(spark, "growing-features")
+    inp, when = Inputs(spark, tables_dir), as_of_column(since)
+    old, new = (inp.valid_reviews.where(c).select("user_id", "item_id", "rating", "ts")
+                for c in (F.col("received_at") < when, F.col("received_at") >= when))
+    add_to_features(spark, old, inp.products, f"{out_dir}/first")
+    return add_to_features(spark, new, inp.products, f"{out_dir}/second", f"{out_dir}/first")
+
+
 def stored_ratings(spark: SparkSession, out_dir: str, side: str | None = None) -> DataFrame:
     """The indexed ratings that the feature job stored, or only its ``train`` or
     ``test`` rows, of which no other files are read."""
