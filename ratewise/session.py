@@ -67,7 +67,7 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``ratewise`` importable by the Python workers of this session.
 
-    The Arrow kernels (block scoring, network scoring, shard training) run
+    The Arrow kernels (scoring, training, solving) run
     on the executors, and the session is supplied by the caller, so the
     package is zipped once per application on the driver and distributed
     with ``addPyFile``, as ``spark-submit --py-files`` would.
