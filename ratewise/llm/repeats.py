@@ -3,9 +3,10 @@
 Every string of ``length`` bytes that also starts earlier is removed.  To find
 them, documents are cut into fragments such that equal strings always lie in
 fragments with the same key: the key of a string is the smallest hash among its
-32-byte substrings, and neighbouring strings form one fragment as long as the
+48-byte substrings, and neighbouring strings form one fragment as long as the
 first of these substrings is the same.
-Only fragments whose key occurs again go on, each distinct one once.
+A fragment holds no string twice, so one that equals an earlier fragment is
+settled at once.  Others go on only if a different fragment has the same key.
 
 The texts of such fragments are joined in blocks.  A block's Burrows-Wheeler
 transform is extended backwards breadth first: prefixes common to ``l`` bytes
@@ -29,7 +30,7 @@ from ratewise.session import new_path, ship_package
 from ratewise.sources.tables import read_input
 
 LENGTH = 100
-ANCHOR = 32
+ANCHOR = 48
 # Windows that are hashed at a time, and bytes of a transform.
 STEP = 1 << 20
 BLOCK_BYTES = 1 << 20
@@ -92,14 +93,16 @@ def fragments(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...
 
 def _repeated(key: np.ndarray, mark: np.ndarray, windows: np.ndarray, doc: np.ndarray,
               start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which fragments equal an earlier one, and which have a key met again."""
+    """Which fragments equal an earlier one, and which have the key of a different
+    fragment."""
     order = np.lexsort((start, doc, windows, mark, key))
     key, mark, windows = key[order], mark[order], windows[order]
     same_key = np.append(False, key[1:] == key[:-1])
     same = same_key & np.append(False, (mark[1:] == mark[:-1]) & (windows[1:] == windows[:-1]))
-    copies, again = np.empty(len(key), dtype=bool), np.empty(len(key), dtype=bool)
-    copies[order], again[order] = same, same_key | np.append(same_key[1:], False)
-    return copies, again
+    group = np.cumsum(~same_key) - 1
+    copies, mixed = np.empty(len(key), dtype=bool), np.empty(len(key), dtype=bool)
+    copies[order], mixed[order] = same, np.bincount(group, same_key & ~same)[group] > 0
+    return copies, mixed
 
 
 def _order(data: np.ndarray, length: int) -> np.ndarray:
@@ -224,8 +227,8 @@ def repeated_spans(docs: DataFrame, path: str, length: int = LENGTH) -> DataFram
             list(zip(names, [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]))))
         known = table["copy"].to_numpy()
         open_rows = table.filter(pa.array(~known))
-        copy, again = _repeated(*(open_rows[c].to_numpy() for c in ("key", "mark", "windows", "doc_id", "start")))
-        open_rows = open_rows.set_column(5, "copy", pa.array(copy)).filter(pa.array(again))
+        copy, mixed = _repeated(*(open_rows[c].to_numpy() for c in ("key", "mark", "windows", "doc_id", "start")))
+        open_rows = open_rows.set_column(5, "copy", pa.array(copy)).filter(pa.array(copy | mixed))
         yield from pa.concat_tables([table.filter(pa.array(known)), open_rows]).to_batches(max_chunksize=1 << 16)
 
     # Copies found within a batch are settled: they go anywhere.
