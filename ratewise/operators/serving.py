@@ -179,6 +179,22 @@ def answer_rows(answers: DataFrame) -> DataFrame:
                        F.col("_e.item_id").alias("item_id"), round4(F.col("_e.score")).alias("score"))
 
 
+def product_exposure(answers: DataFrame, ratings: DataFrame, products: DataFrame) -> DataFrame:
+    """How many answers from each source show a product, beside its number of ratings,
+    for every product that is listed, rated or shown.
+
+    An answer counts once for a product, however often its list repeats it.  Every
+    input is counted where it lies, and only counts are shuffled."""
+    shown = answers.select("source", F.explode(F.array_distinct("items.item_id")).alias("item_id")).where("item_id is not null")
+    rows = shown.unionByName(ratings.select("item_id", F.lit("rating").alias("source"))).unionByName(
+        products.select("item_id", F.lit("catalogue").alias("source")))
+    counts = rows.groupBy("item_id").agg(
+        *[F.count_if(F.col("source") == s).alias(f"n_{s}") for s in ("als", "neural", "cold_start")],
+        F.count_if(F.col("source") == "rating").alias("n_ratings"))
+    return counts.select("item_id", "n_als", "n_neural", "n_cold_start",
+                         (F.col("n_als") + F.col("n_neural") + F.col("n_cold_start")).alias("n_shown"), "n_ratings")
+
+
 def serving_stats(ratings: DataFrame, store: DataFrame, as_of: Column) -> DataFrame:
     """Users and products known, live and expired stored records, and
     whether the popular record is live."""

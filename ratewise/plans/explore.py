@@ -8,7 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.operators import stats
+from ratewise.operators import activity, repair, stats
 from ratewise.plans.inputs import Inputs
 from ratewise.session import new_path
 from ratewise.sources import products as product_source
@@ -70,6 +70,21 @@ def unlisted_rated_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.unlisted_rated_items(inp.ratings, inp.products)
 
 
+def active_users_trend(spark: SparkSession, tables_dir: str, days: int = 30, out_path: str | None = None) -> DataFrame:
+    """Users and products active in the last ``days`` days, for every day with ratings,
+    from the daily summaries stored at ``out_path``."""
+    path = out_path or new_path(spark, "daily-summaries")
+    write_table(activity.daily_summaries(Inputs(spark, tables_dir).ratings), path)
+    return activity.active_trend(read_table(spark, path), days)
+
+
+def repair_ratings(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """One sound rating per user and product, stored as a table of its own."""
+    path = out_path or new_path(spark, "repaired-ratings")
+    write_table(repair.repaired_ratings(Inputs(spark, tables_dir).valid_reviews), path)
+    return read_table(spark, path)
+
+
 def review_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_source.validation_report(Inputs(spark, tables_dir).reviews)
 
