@@ -7,6 +7,7 @@ ids of the pieces they have met, and the tokenizer itself runs only on new ones.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Iterable
@@ -119,4 +120,8 @@ def worker_encoder(path: str) -> TokenEncoder:
 
 def forget_encoders() -> None:
     """Free this worker's encoders, which hold over 100 MB, for other work."""
-    _ENCODERS.clear()
+    if _ENCODERS:
+        _ENCODERS.clear()
+        # The C library keeps about half of it for itself unless told otherwise.
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
