@@ -1,8 +1,11 @@
-"""Fits delete their shuffle files as they go."""
+"""Disk space and the number of jobs stay small as tables grow."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators import als
+from ratewise.session import new_path
+from ratewise.sources import store
 
 
 def test_a_fit_keeps_few_shuffles(spark):
@@ -13,3 +16,14 @@ def test_a_fit_keeps_few_shuffles(spark):
     model = als.fit(rows, rank=2, max_iter=10)
     assert tracker.shuffleStatuses().size() - before < 12
     assert model.userFactors.count() == 40
+
+
+def test_publishing_keeps_no_copy_of_the_records(spark, monkeypatch):
+    when = F.timestamp_seconds(F.lit(0))
+    records = spark.range(5).select(F.concat(F.lit("k"), "id").alias("key"), F.lit("[]").alias("value"),
+                                    when.alias("written_at"), when.alias("expires_at"))
+    old = records.withColumn("key", F.concat("key", F.lit("0")))
+    monkeypatch.setattr(type(records), "cache", lambda _: pytest.fail("records were copied"))
+    path = new_path(spark, "store")
+    assert store.publish_to_path(records.unionByName(old.limit(1)), records, when, path) == 5
+    assert spark.read.parquet(path).count() == 6
