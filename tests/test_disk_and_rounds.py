@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import als
+from ratewise.operators import als, neural_train
 from ratewise.session import new_path
 from ratewise.sources import store
 
@@ -18,6 +18,11 @@ def test_a_fit_keeps_few_shuffles(spark):
     assert model.userFactors.count() == 40
 
 
+def test_training_rounds_grow_slower_than_rows():
+    cfg = neural_train.TrainConfig()
+    assert [neural_train.count_workers(n, cfg) for n in (0, 96_000, 960_000, 9_600_000)] == [1, 4, 8, 14]
+
+
 def test_publishing_keeps_no_copy_of_the_records(spark, monkeypatch):
     when = F.timestamp_seconds(F.lit(0))
     records = spark.range(5).select(F.concat(F.lit("k"), "id").alias("key"), F.lit("[]").alias("value"),
