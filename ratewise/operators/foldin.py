@@ -152,5 +152,6 @@ def recommend_folded(folded: DataFrame, item_factors: DataFrame, k: int = 100) -
     """The ``k`` best products of every folded-in user, and the dictionary that
     numbers these users from 0, as ``export.user_records`` takes them."""
     users = dense_rank_ids(folded.select(F.col("user_id").alias("id"), F.col("n_ratings").alias("n")))
-    vectors = folded.join(users.select(F.col("id").alias("user_id"), "idx"), "user_id").select("idx", F.col("features").alias("vec"))
+    vectors = folded.join(users.select(F.col("id").alias("user_id"), "idx"), "user_id").select(
+        "idx", F.col("user_id").alias("id"), F.col("features").alias("vec"))
     return als.recommend(vectors, item_factors, k), users

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ratewise.operators import neural, scoring
+from ratewise.operators import indexing, neural, scoring
 
 # The vectors and weights are made up; all are multiples of 1/64, so scores are exact.
 
@@ -49,3 +50,19 @@ def test_most_products_are_not_scored():
     scorer = Counting(scoring.dot_scorer)
     search(scorer, u, v, np.full(50, 10), 2)
     assert scorer.pairs < 0.2 * len(u) * len(v)
+
+
+def test_lists_carry_the_ids_of_their_users(spark):
+    """So they aren't shuffled to be joined to the users again."""
+    def table(n, name):
+        return spark.range(n).select(F.col("id").cast("int").alias("idx"), F.concat(F.lit(name), "id").alias("id"),
+                                     F.array(F.col("id") / 64.0, F.lit(1.0)).alias("vec"))
+
+    users, items = table(9, "u"), table(20, "p")
+    dictionaries = users.drop("vec"), items.drop("vec")
+    expected = indexing.decode_lists(scoring.top_k_lists(users.drop("id"), items, 3), *dictionaries)
+    found = scoring.top_k_lists(users, items, 3)
+    assert found.exceptAll(scoring.top_k_lists(users, items, 3, item_block_rows=7)).count() == 0
+    decoded = indexing.decode_lists(found.checkpoint(), *dictionaries)
+    assert "Join" not in decoded._jdf.queryExecution().toString()
+    assert sorted(decoded.collect()) == sorted(expected.collect()) and decoded.count() == 9
