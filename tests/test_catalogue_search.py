@@ -66,3 +66,15 @@ def test_lists_carry_the_ids_of_their_users(spark):
     decoded = indexing.decode_lists(found.checkpoint(), *dictionaries)
     assert "Join" not in decoded._jdf.queryExecution().toString()
     assert sorted(decoded.collect()) == sorted(expected.collect()) and decoded.count() == 9
+
+
+def test_decoding_groups_entries_by_number(spark):
+    """Ids are long, so one of a list's entries carries it, even if the list is empty."""
+    lists = spark.createDataFrame([(0, [(1, 2.0), (0, 1.0)]), (1, [])],
+                                  "user_idx int, recommendations array<struct<item_idx:int,rating:double>>")
+    names = spark.createDataFrame([("a", 0), ("b", 1)], "id string, idx int")
+    decoded = indexing.decode_lists(lists, names, names)
+    grouping = decoded._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1].split("]")[0]
+    assert "user_idx" in grouping and "user_id#" not in grouping
+    assert sorted((r.user_id, [tuple(e) for e in r["items"]]) for r in decoded.collect()) == [
+        ("a", [("b", 2.0), ("a", 1.0)]), ("b", [])]
