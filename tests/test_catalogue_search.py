@@ -52,6 +52,15 @@ def test_most_products_are_not_scored():
     assert scorer.pairs < 0.2 * len(u) * len(v)
 
 
+def test_a_network_scores_few_pairs():
+    """What a list must reach is found from few products."""
+    rng = np.random.default_rng(5)
+    u, v = rng.integers(0, 250, (64, 3)) / 64, rng.integers(0, 250, (200_000, 3)) / 64
+    scorer = Counting(neural.HeadScorer(small_head(3)))
+    search(scorer, u, v, np.full(64, 10), 1)
+    assert scorer.pairs < 0.01 * len(u) * len(v)
+
+
 def test_lists_carry_the_ids_of_their_users(spark):
     """So they aren't shuffled to be joined to the users again."""
     def table(n, name):
