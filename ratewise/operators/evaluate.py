@@ -63,31 +63,24 @@ def relevant_items(test: DataFrame, threshold: float = 4.0) -> DataFrame:
         F.flatten(F.transform("_l", lambda x: F.array_repeat(x["item_idx"], x["_c"]))).alias("relevant_items"))
 
 
-def list_entries(lists: DataFrame, k: int | None = None, list_col: str = "recommendations") -> DataFrame:
-    """``(user_idx, item_idx)`` of the first ``k`` entries of each list."""
-    col = F.col(list_col) if k is None else F.slice(list_col, 1, k)
-    return lists.select("user_idx", F.explode(col).alias("_e")).select(
-        "user_idx", F.col("_e.item_idx").alias("item_idx"))
-
-
 def ranking_per_user(lists: DataFrame, test: DataFrame, k: int = 10, threshold: float = 4.0,
                      list_col: str = "recommendations") -> DataFrame:
     """Precision and recall at ``k`` for users having both a list and a
     relevant test row.  ``hits`` counts distinct products in both;
     precision divides by ``k`` even for shorter lists; recall divides by the
-    number of relevant rows, repeats counted."""
-    rel = relevant_rows(test, threshold)
-    n_rel = rel.groupBy("user_idx").agg(F.count(F.lit(1)).alias("_n_rel"))
-    hits = (list_entries(lists, k, list_col).distinct()
-            .join(rel.distinct(), ["user_idx", "item_idx"])
-            .groupBy("user_idx").agg(F.count(F.lit(1)).alias("_hits")))
-    users = lists.select("user_idx").distinct().join(n_rel, "user_idx")
-    out = users.join(hits, "user_idx", "left")
-    h = F.coalesce("_hits", F.lit(0))
+    number of relevant rows, repeats counted.
+
+    ``lists`` may be costly to compute and are read only once."""
+    rel = relevant_rows(test, threshold).groupBy("user_idx", "item_idx").agg(F.count(F.lit(1)).alias("_n"))
+    listed = lists.select("user_idx", F.slice(F.col(list_col)["item_idx"], 1, k).alias("_listed"))
+    # One row per user and relevant product, also if a user has several lists.
+    found = listed.join(rel, "user_idx").groupBy("user_idx", "item_idx").agg(
+        F.max(F.array_contains("_listed", F.col("item_idx"))).alias("_hit"), F.max("_n").alias("_n"))
+    out = found.groupBy("user_idx").agg(F.count_if("_hit").alias("_hits"), F.sum("_n").alias("_n_rel"))
     return out.select(
-        "user_idx", h.cast("int").alias("hits"),
-        (h / F.lit(float(k))).alias("precision_at_k"),
-        (h / F.col("_n_rel")).alias("recall_at_k"))
+        "user_idx", F.col("_hits").cast("int").alias("hits"),
+        (F.col("_hits") / F.lit(float(k))).alias("precision_at_k"),
+        (F.col("_hits") / F.col("_n_rel")).alias("recall_at_k"))
 
 
 def ranking_summary(per_user: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import indexing, neural, scoring
+from ratewise.operators import evaluate, indexing, neural, scoring
 
 # The vectors and weights are made up; all are multiples of 1/64, so scores are exact.
 
@@ -61,6 +61,25 @@ def test_a_network_scores_few_pairs():
     assert scorer.pairs < 0.01 * len(u) * len(v)
 
 
+def test_ranking_reads_the_lists_once(spark):
+    """They may be the result of a search of the whole catalogue."""
+    searched = spark.sparkContext.accumulator(0)
+
+    def search_once(batches):
+        for batch in batches:
+            searched.add(batch.num_rows)
+            yield batch
+
+    lists = spark.createDataFrame([(0, [(1,), (2,)]), (1, [(3,)]), (2, []), (2, [(5,)]), (3, [(1,)])],
+                                  "user_idx int, recommendations array<struct<item_idx:int>>")
+    lists = lists.mapInArrow(search_once, lists.schema)
+    test = spark.createDataFrame([(0, 1, 5.0), (0, 1, 4.0), (0, 7, 4.0), (1, 3, 3.0), (2, 5, 5.0), (4, 1, 5.0)],
+                                 "user_idx int, item_idx int, rating double")
+    found = evaluate.ranking_per_user(lists, test, 2).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 0.5, 1 / 3), (2, 1, 0.5, 1.0)]
+    assert searched.value == 5
+
+
 def test_lists_carry_the_ids_of_their_users(spark):
     """So they aren't shuffled to be joined to the users again."""
     def table(n, name):
