@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import als, neural_train
 from ratewise.session import new_path
 from ratewise.sources import store
+from ratewise.sources.tables import write_table
 
 
 def test_a_fit_keeps_few_shuffles(spark):
@@ -32,3 +33,8 @@ def test_publishing_keeps_no_copy_of_the_records(spark, monkeypatch):
     path = new_path(spark, "store")
     assert store.publish_to_path(records.unionByName(old.limit(1)), records, when, path) == 5
     assert spark.read.parquet(path).count() == 6
+
+
+def test_stored_tables_are_compressed_well(spark):
+    path = write_table(spark.range(3), new_path(spark, "table"))
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(path).inputFiles())
