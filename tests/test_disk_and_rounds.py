@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import als, neural_train
+from ratewise.operators import als, neural_train, serving
 from ratewise.session import new_path
 from ratewise.sources import store
 from ratewise.sources.tables import write_table
@@ -38,3 +38,12 @@ def test_publishing_keeps_no_copy_of_the_records(spark, monkeypatch):
 def test_stored_tables_are_compressed_well(spark):
     path = write_table(spark.range(3), new_path(spark, "table"))
     assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(path).inputFiles())
+
+
+def test_an_audit_shuffles_counts_not_lists(spark):
+    lists = spark.createDataFrame([("a", '[{"asin": "x", "score": 1}, {"asin": "x", "score": 1}, {"asin": "y", "score": 1}]'),
+                                   ("b", "[]"), ("c", "[{")], "key string, value string")
+    audit = serving.audit_lists(lists, spark.createDataFrame([("x",)], "item_id string"))
+    assert "AS n_items" in audit._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter", 1)[1]
+    assert sorted(tuple(r) for r in audit.collect()) == [
+        ("a", True, 3, 1, 1), ("b", True, 0, 0, 0), ("c", False, None, None, None)]
